@@ -41,7 +41,7 @@ def epoch_day(ts: Column) -> Column:
 
 def ntz_epoch_seconds(ts_ntz: Column) -> Column:
     """Epoch seconds (floored) of a zone-less timestamp read as UTC."""
-    micros = F.timestampdiff("MICROSECOND",
+    micros = F.timestamp_diff("MICROSECOND",
                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                              ts_ntz)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")

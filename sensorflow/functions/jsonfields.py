@@ -25,7 +25,7 @@ def parse_json_object(text: Column) -> Column:
 def json_kind(doc: Column, path: str) -> Column:
     """Type name of the value at ``path`` (``STRING``, ``BIGINT``,
     ``OBJECT<...>``, ``NULL`` ...), or null when the path is absent."""
-    return F.schema_of_variant(F.variant_get(doc, path, "variant"))
+    return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
 
 
 def is_json_number(doc: Column, path: str) -> Column:
@@ -42,8 +42,8 @@ def is_json_object(doc: Column, path: str) -> Column:
 def json_text(doc: Column, path: str) -> Column:
     """Field text: a string as sent, any other non-null value as its JSON
     text, null when absent or JSON null."""
-    value = F.variant_get(doc, path, "variant")
+    value = F.try_variant_get(doc, path, "variant")
     kind = F.schema_of_variant(value)
     return (F.when(value.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.variant_get(doc, path, "string"))
+            .when(kind == "STRING", F.try_variant_get(doc, path, "string"))
             .otherwise(F.to_json(value)))

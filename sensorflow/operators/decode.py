@@ -38,7 +38,7 @@ READING_COLUMNS = ["msg_partition", "msg_offset", "project_guid", "id",
 def _checked(messages: DataFrame) -> DataFrame:
     """Messages with their parsed body ``doc`` and rejection ``reason``."""
     doc = parse_json_object(F.col("value"))
-    ts_ok = parse_event_time(F.variant_get(F.col("doc"), "$.timestamp", "string"))
+    ts_ok = parse_event_time(F.try_variant_get(F.col("doc"), "$.timestamp", "string"))
     ts_is_text = json_kind(F.col("doc"), "$.timestamp") == "STRING"
     reason = (F.when(F.col("doc").isNull(), F.lit("not_json"))
               .when(~F.coalesce(ts_is_text, F.lit(False)) | F.col("event_time").isNull(),
@@ -59,9 +59,9 @@ def _reading_fields(df: DataFrame) -> DataFrame:
         "*",
         json_text(doc, "$.project_guid").alias("project_guid"),
         json_text(doc, "$.id").alias("id"),
-        F.variant_get(doc, "$.timestamp", "string").alias("timestamp"),
-        F.variant_get(doc, "$.doubles.temperature", "double").alias("temperature"),
-        F.variant_get(doc, "$.doubles.humidity", "double").alias("humidity"),
+        F.try_variant_get(doc, "$.timestamp", "string").alias("timestamp"),
+        F.try_variant_get(doc, "$.doubles.temperature", "double").alias("temperature"),
+        F.try_variant_get(doc, "$.doubles.humidity", "double").alias("humidity"),
         json_text(doc, "$.sensor_id").alias("sensor_id"),
         F.substring(F.col("value"), 1, 1).alias("group_key"),
     )
@@ -96,7 +96,7 @@ def quality_by_project_day(messages: DataFrame) -> DataFrame:
     """
     checked = _checked(messages)
     pg = F.when(json_kind(F.col("doc"), "$.project_guid") == "STRING",
-                F.variant_get(F.col("doc"), "$.project_guid", "string"))
+                F.try_variant_get(F.col("doc"), "$.project_guid", "string"))
     day = F.date_from_unix_date(
         F.floor(F.unix_seconds(F.col("msg_time")) / F.lit(86400)).cast("int"))
     narrow = once_per_message(checked.select(

@@ -1,0 +1,18 @@
+"""DuckDB SQL that states what some jobs return, kept beside the jobs.
+
+Each ``sql/<job>.sql`` file computes a job's rows from the stored tables
+(registered as views under their table names).  The tests run them in
+DuckDB and compare with the Spark job; they are specifications, not part
+of any job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to SQL text, for every job with a reference query."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
