@@ -35,7 +35,7 @@ READING_COLUMNS = ["msg_partition", "msg_offset", "project_guid", "id",
                    "sensor_id"]
 
 
-def _checked(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame) -> DataFrame:
     """Messages with their parsed body ``doc`` and rejection ``reason``."""
     doc = parse_json_object(F.col("value"))
     ts_ok = parse_event_time(F.try_variant_get(F.col("doc"), "$.timestamp", "string"))
@@ -53,7 +53,7 @@ def _checked(messages: DataFrame) -> DataFrame:
             .withColumn("reason", reason))
 
 
-def _reading_fields(df: DataFrame) -> DataFrame:
+def reading_fields(df: DataFrame) -> DataFrame:
     doc = F.col("doc")
     return df.select(
         "*",
@@ -75,14 +75,14 @@ def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     and any ``extra`` message columns asked for (``value`` for jobs that
     rebuild the body).
     """
-    checked = _reading_fields(_checked(messages).filter(F.col("reason").isNull()))
+    checked = reading_fields(check_messages(messages).filter(F.col("reason").isNull()))
     cols = READING_COLUMNS + ["msg_time", "group_key"] + list(extra)
     return once_per_message(checked.select("topic", *cols)).drop("topic")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """One row per rejected message: partition, offset, reason and body."""
-    checked = _checked(messages).filter(F.col("reason").isNotNull())
+    checked = check_messages(messages).filter(F.col("reason").isNotNull())
     return once_per_message(
         checked.select("topic", "msg_partition", "msg_offset", "reason", "value")
     ).drop("topic")
@@ -94,7 +94,7 @@ def quality_by_project_day(messages: DataFrame) -> DataFrame:
     ``day`` is the UTC date of the broker time; ``project_guid`` is the
     text of a string ``project_guid`` in an object body, else null.
     """
-    checked = _checked(messages)
+    checked = check_messages(messages)
     pg = F.when(json_kind(F.col("doc"), "$.project_guid") == "STRING",
                 F.try_variant_get(F.col("doc"), "$.project_guid", "string"))
     day = F.date_from_unix_date(
