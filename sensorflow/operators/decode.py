@@ -67,6 +67,19 @@ def reading_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every message once with its ``reason`` and decoded reading fields.
+
+    The body is parsed once per message.  Accepting or rejecting happens
+    after the per-message deduplication: a filter on ``reason`` placed
+    before it would be pushed below the projection and parse the body
+    again for every field it tests.
+    """
+    fields = reading_fields(check_messages(messages))
+    cols = READING_COLUMNS + ["msg_time", "group_key", "reason"] + list(extra)
+    return once_per_message(fields.select("topic", *dict.fromkeys(cols))).drop("topic")
+
+
 def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per accepted message, each message once.
 
@@ -75,17 +88,14 @@ def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     and any ``extra`` message columns asked for (``value`` for jobs that
     rebuild the body).
     """
-    checked = reading_fields(check_messages(messages).filter(F.col("reason").isNull()))
-    cols = READING_COLUMNS + ["msg_time", "group_key"] + list(extra)
-    return once_per_message(checked.select("topic", *cols)).drop("topic")
+    return decoded_messages(messages, extra).filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """One row per rejected message: partition, offset, reason and body."""
-    checked = check_messages(messages).filter(F.col("reason").isNotNull())
-    return once_per_message(
-        checked.select("topic", "msg_partition", "msg_offset", "reason", "value")
-    ).drop("topic")
+    checked = check_messages(messages).select(
+        "topic", "msg_partition", "msg_offset", "reason", "value")
+    return once_per_message(checked).filter(F.col("reason").isNotNull()).drop("topic")
 
 
 def quality_by_project_day(messages: DataFrame) -> DataFrame:

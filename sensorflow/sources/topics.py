@@ -20,8 +20,19 @@ ARRIVAL_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one stored table ``<folder>/<name>.parquet``.
+
+    Parsing message bodies is CPU-bound work fused into the scan stage.
+    When the table scans as fewer splits than the cluster has cores (a
+    small table, or files of one row group), the rows are spread
+    round-robin so that parsing uses every core; large tables already scan
+    as many splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def once_per_message(df: DataFrame) -> DataFrame:
