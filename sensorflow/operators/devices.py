@@ -112,3 +112,67 @@ def enriched_sink_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select(
         "msg_partition", "msg_offset", "projectGuid", "sensorId", "timestamp",
         F.to_json(F.struct(F.col("total").alias("total"))).alias("doubles"))
+
+
+# SQL body of the project's device feature extractor: model features from a
+# record's measurement, state and counter texts, as JSON text.
+DEVICE_FEATURES_SQL = """to_json(named_struct(
+  'power_w', try_variant_get(try_parse_json(doubles), '$.power_w', 'double'),
+  'voltage', try_variant_get(try_parse_json(doubles), '$.voltage', 'double'),
+  'vibration', try_variant_get(try_parse_json(doubles), '$.vibration', 'double'),
+  'current_a', try_divide(try_variant_get(try_parse_json(doubles), '$.power_w', 'double'),
+                          try_variant_get(try_parse_json(doubles), '$.voltage', 'double')),
+  'log_vibration', ln(1 + greatest(try_variant_get(try_parse_json(doubles), '$.vibration', 'double'), 0D)),
+  'state', lower(trim(try_variant_get(try_parse_json(strings), '$.state', 'string'))),
+  'cycles', try_variant_get(try_parse_json(integers), '$.cycles', 'bigint')))"""
+
+
+def register_device_features(spark: SparkSession, name: str = "device_features") -> str:
+    """Register the project's feature extractor: measurements, derived current
+    and log vibration, normalised state text and the cycle counter."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(doubles STRING, strings STRING, "
+              f"integers STRING) RETURNS STRING RETURN {DEVICE_FEATURES_SQL}")
+    return name
+
+
+def extract_device_features(messages: DataFrame, view: str = "device_feature_input") -> DataFrame:
+    """Per accepted device record, the extractor's features as JSON text,
+    computed in SQL through the registered function."""
+    spark = messages.sparkSession
+    name = register_device_features(spark)
+    accepted = enrichment_reason(messages).filter(F.col("reason").isNull())
+    table = once_per_message(device_table(accepted).select(
+        "topic", "msg_partition", "msg_offset", *DECLARED_COLUMNS)).drop("topic")
+    table.createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT msg_partition, msg_offset, projectGuid, sensorId, timestamp, "
+        f"{name}(doubles, strings, integers) AS features FROM {view}")
+
+
+def project_profiles(table: DataFrame) -> DataFrame:
+    """Static data per project, derived from its device records: devices,
+    records, first and last event time text, and devices with a label."""
+    return table.groupBy("projectGuid").agg(
+        F.approx_count_distinct("sensorId", 0.01).alias("project_devices"),
+        F.count(F.lit(1)).alias("project_records"),
+        F.min("timestamp").alias("project_first_seen"),
+        F.max("timestamp").alias("project_last_seen"),
+        F.approx_count_distinct(F.when(F.col("labels").isNotNull(), F.col("sensorId")), 0.01)
+        .alias("project_labelled_devices"))
+
+
+def keyed_static_enrichment(messages: DataFrame) -> DataFrame:
+    """The relay's keyed branch: each typed device record joined with its
+    project's static profile and keyed by project for inference.
+
+    Profiles hold one row per project; adaptive execution broadcasts them
+    when small and shuffles otherwise, and the skew-join split keeps a hot
+    project from landing in one task.
+    """
+    from sensorflow.operators.keys import join_null_safe
+    table = table_copy(messages)
+    enriched = join_null_safe(table, project_profiles(table), ["projectGuid"], how="left")
+    return enriched.select(
+        "msg_partition", "msg_offset", F.col("projectGuid").alias("key"), "projectGuid",
+        "sensorId", "timestamp", "doubles", "project_devices", "project_records",
+        "project_first_seen", "project_last_seen", "project_labelled_devices")

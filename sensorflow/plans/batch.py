@@ -18,8 +18,10 @@ from sensorflow.functions.rounding import round_half_even_exact
 from sensorflow.operators.decode import (READING_COLUMNS, accepted_readings,
                                          quality_by_project_day,
                                          rejected_messages)
-from sensorflow.operators.devices import (enrichment_rejects, sql_enrichment,
-                                          table_copy, device_table)
+from sensorflow.operators.devices import (device_table, enrichment_rejects,
+                                          extract_device_features,
+                                          keyed_static_enrichment, sql_enrichment,
+                                          table_copy)
 from sensorflow.operators.features import feature_readback as _readback
 from sensorflow.operators.features import latest_by_project
 from sensorflow.operators.proto import decode_payloads, encode_payload
@@ -287,6 +289,18 @@ def sql_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     return sql_enrichment(read_table(spark, folder, "device_records"))
 
 
+def project_feature_extractor(spark: SparkSession, folder: str) -> DataFrame:
+    """The project's own extractor behind the enrichment hook: model
+    features of every accepted device record, called by name from SQL."""
+    return extract_device_features(read_table(spark, folder, "device_records"))
+
+
+def static_data_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """The relay's keyed branch: device records with their project's static
+    profile, keyed by project."""
+    return keyed_static_enrichment(read_table(spark, folder, "device_records"))
+
+
 def enrichment_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of device records the enrichment cannot use."""
     return enrichment_rejects(read_table(spark, folder, "device_records")).select(

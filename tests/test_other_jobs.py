@@ -192,3 +192,39 @@ def test_fault_classifier_holds_out_accuracy(spark, sf001):
     assert roc_auc(held) >= 0.85
     assert scores.filter("fault_score < 0 or fault_score > 1").count() == 0
     assert scores.count() == model_jobs.accepted_device_records(spark, sf001).count()
+
+
+def test_project_feature_extractor(spark, sf001):
+    msgs = models.load(sf001, "device_records", "msg_partition, msg_offset, value")
+    expected = {}
+    for p, o, v in msgs:
+        reason, payload = enrichment_reason(v)
+        if reason:
+            continue
+        doc = payload[0]
+        d = json.loads(doc["doubles"])
+        state = parse_obj(doc.get("strings")) if isinstance(doc.get("strings"), str) else None
+        expected[(p, o)] = (d.get("power_w"), d.get("vibration"),
+                            (state or {}).get("state", None))
+    got = batch.project_feature_extractor(spark, sf001).collect()
+    assert {(r.msg_partition, r.msg_offset) for r in got} == set(expected)
+    for r in got:
+        f = json.loads(r.features)
+        power, vib, state = expected[(r.msg_partition, r.msg_offset)]
+        assert f.get("power_w") == power and f.get("vibration") == vib
+        if isinstance(state, str):
+            assert f["state"] == state.strip().lower()
+        if power is not None and f.get("voltage"):
+            assert math.isclose(f["current_a"], power / f["voltage"])
+
+
+def test_static_enrichment_profiles(spark, sf001):
+    rows = batch.static_data_enrichment(spark, sf001).collect()
+    per_project = {}
+    for r in rows:
+        per_project.setdefault(r.projectGuid, []).append(r)
+    assert len(rows) == batch.table_copy_job(spark, sf001).count()
+    for pg, rs in per_project.items():
+        assert all(r.key == pg and r.project_records == len(rs) for r in rs)
+        sensors = {r.sensorId for r in rs if r.sensorId is not None}
+        assert rs[0].project_devices == len(sensors)
