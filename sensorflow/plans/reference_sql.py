@@ -1,18 +1,244 @@
-"""DuckDB SQL that states what some jobs return, kept beside the jobs.
+"""DuckDB SQL stating what some jobs return, kept beside the jobs.
 
-Each ``sql/<job>.sql`` file computes a job's rows from the stored tables
-(registered as views under their table names).  The tests run them in
-DuckDB and compare with the Spark job; they are specifications, not part
-of any job.
+Each constant computes one job's rows from the stored tables, registered as
+DuckDB views under their table names.  The tests run them and compare with
+the Spark jobs; they are specifications and take no part in any job.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+def _round2(x: str) -> str:
+    """Python's round(x, 2): exact binary value, ties to even (Dekker split
+    of 100 * x gives the exact rounding error of the product)."""
+    y = f"(({x}) * 100.0)"
+    c = f"(({x}) * 134217729.0)"
+    hi = f"({c} - ({c} - ({x})))"
+    err = f"(({hi} * 100.0 - {y}) + (({x}) - {hi}) * 100.0)"
+    tie = f"({y} - floor({y}) = 0.5)"
+    return (f"(CASE WHEN {x} IS NULL OR isnan({x}) OR abs({x}) >= 4503599627370.496 THEN {x} "
+            f"WHEN {tie} AND {err} > 0 THEN (floor({y}) + 1) / 100.0 "
+            f"WHEN {tie} AND {err} < 0 THEN floor({y}) / 100.0 "
+            f"ELSE round_even({y}, 0) / 100.0 END)")
+
+
+_NUMBER = "('BIGINT','UBIGINT','HUGEINT','DOUBLE')"
+_TS = r"'^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z$'"
+
+# Every sensor message once with its rejection reason and reading fields.
+SENSOR_DECODE_CTE = f"""
+msgs AS (
+  SELECT DISTINCT msg_partition, msg_offset, msg_time, value FROM sensor_messages
+),
+valid AS (
+  SELECT *, CASE WHEN coalesce(json_valid(value), false) THEN value ELSE 'null' END AS jv
+  FROM msgs
+),
+parsed AS (
+  SELECT *, json_type(jv) = 'OBJECT' AS is_obj FROM valid
+),
+safe AS (
+  SELECT * REPLACE (CASE WHEN is_obj THEN jv ELSE '{{}}' END AS jv) FROM parsed
+),
+typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(jv, '$.timestamp') END AS ts_type,
+    CASE WHEN is_obj THEN json_extract_string(jv, '$.timestamp') END AS ts_text,
+    CASE WHEN is_obj THEN json_type(jv, '$.doubles.temperature') END AS t_type,
+    CASE WHEN is_obj THEN json_type(jv, '$.doubles.humidity') END AS h_type
+  FROM safe
+),
+stamped AS (
+  SELECT *, CASE WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, {_TS}) THEN
+    try(make_timestamptz(
+      TRY_CAST(regexp_extract(ts_text, {_TS}, 1) AS INT), TRY_CAST(regexp_extract(ts_text, {_TS}, 2) AS INT),
+      TRY_CAST(regexp_extract(ts_text, {_TS}, 3) AS INT), TRY_CAST(regexp_extract(ts_text, {_TS}, 4) AS INT),
+      TRY_CAST(regexp_extract(ts_text, {_TS}, 5) AS INT), TRY_CAST(regexp_extract(ts_text, {_TS}, 6) AS DOUBLE),
+      'UTC'))
+    END AS event_time,
+    TRY_CAST(regexp_extract(ts_text, {_TS}, 4) AS INT) AS hh,
+    TRY_CAST(regexp_extract(ts_text, {_TS}, 5) AS INT) AS mi,
+    TRY_CAST(regexp_extract(ts_text, {_TS}, 6) AS INT) AS ss
+  FROM typed
+),
+decoded AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN 'not_json'
+         WHEN event_time IS NULL OR hh > 23 OR mi > 59 OR ss > 59 THEN 'bad_timestamp'
+         WHEN t_type IS NULL OR t_type NOT IN {_NUMBER} THEN 'bad_temperature'
+         WHEN h_type IS NULL OR h_type NOT IN {_NUMBER} THEN 'bad_humidity'
+    END AS reason
+  FROM stamped
+),
+readings AS (
+  SELECT msg_partition, msg_offset, msg_time,
+    json_extract_string(jv, '$.project_guid') AS project_guid,
+    json_extract_string(jv, '$.id') AS id,
+    ts_text AS timestamp, event_time,
+    CAST(json_extract(jv, '$.doubles.temperature') AS DOUBLE) AS temperature,
+    CAST(json_extract(jv, '$.doubles.humidity') AS DOUBLE) AS humidity,
+    json_extract_string(jv, '$.sensor_id') AS sensor_id
+  FROM decoded WHERE reason IS NULL
+)"""
+
+READING_DECODE_SQL = f"""WITH {SENSOR_DECODE_CTE}
+SELECT msg_partition, msg_offset, project_guid, id, timestamp, event_time,
+       temperature, humidity, sensor_id FROM readings"""
+
+REJECTED_READINGS_SQL = f"""WITH {SENSOR_DECODE_CTE}
+SELECT msg_partition, msg_offset, reason, value FROM decoded WHERE reason IS NOT NULL"""
+
+READING_QUALITY_DAILY_SQL = f"""WITH {SENSOR_DECODE_CTE}
+SELECT CASE WHEN is_obj AND json_type(jv, '$.project_guid') = 'VARCHAR'
+            THEN json_extract_string(jv, '$.project_guid') END AS project_guid,
+       CAST(timezone('UTC', msg_time) AS DATE) AS day,
+       count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'not_json') AS not_json,
+       count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+       count(*) FILTER (WHERE reason = 'bad_temperature') AS bad_temperature,
+       count(*) FILTER (WHERE reason = 'bad_humidity') AS bad_humidity
+FROM decoded GROUP BY ALL"""
+
+
+def _range_sql(width: int, keyed: bool) -> str:
+    same = "r.project_guid IS NOT DISTINCT FROM f.project_guid AND" if keyed else ""
+    key = "r.project_guid," if keyed else ""
+    return f"""WITH {SENSOR_DECODE_CTE},
+framed AS (
+  SELECT r.msg_partition, r.msg_offset, {key} r.event_time, count(*) AS readings,
+         sum(f.temperature) / count(*) AS t, sum(f.humidity) / count(*) AS h
+  FROM readings r JOIN readings f
+    ON {same} f.event_time BETWEEN r.event_time - INTERVAL {width} SECOND AND r.event_time
+  GROUP BY ALL
+)
+SELECT msg_partition, msg_offset, {key.replace('r.', '')} event_time, readings,
+       {_round2('t')} AS average_temperature, {_round2('h')} AS average_humidity
+FROM framed"""
+
+
+TRAILING_MEAN_RANGE_BY_PROJECT_SQL = _range_sql(30, True)
+TRAILING_MEAN_RANGE_GLOBAL_SQL = _range_sql(30, False)
+TRAILING_MEAN_DAILY_BY_PROJECT_SQL = _range_sql(86400, True)
+
+TUMBLING_MINUTE_MEANS_SQL = f"""WITH {SENSOR_DECODE_CTE}
+SELECT project_guid, to_timestamp(floor(epoch(event_time) / 60) * 60) AS minute_start,
+       count(*) AS readings, sum(temperature) / count(*) AS average_temperature,
+       sum(humidity) / count(*) AS average_humidity,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM readings GROUP BY ALL"""
+
+INSTANT_MEAN_BY_PROJECT_SQL = f"""WITH {SENSOR_DECODE_CTE}
+SELECT project_guid, event_time AS window_end, event_time - INTERVAL 30 SECOND AS window_start,
+       count(*) AS readings,
+       arg_max_null(id, (msg_time, msg_partition, msg_offset)) AS id,
+       arg_max_null(timestamp, (msg_time, msg_partition, msg_offset)) AS timestamp,
+       sum(temperature) / count(*) AS average_temperature,
+       sum(humidity) / count(*) AS average_humidity
+FROM readings GROUP BY project_guid, event_time"""
+
+HOPPING_BACKFILL_BY_PROJECT_SQL = f"""WITH {SENSOR_DECODE_CTE},
+members AS (
+  SELECT r.*, CAST(floor(epoch(event_time) / 5) * 5 - 15 + k AS BIGINT) AS ws
+  FROM readings r, (VALUES (0), (5), (10), (15)) AS o(k)
+)
+SELECT project_guid, to_timestamp(ws) AS window_start, to_timestamp(ws + 20) AS window_end,
+       count(*) AS readings,
+       arg_max_null(id, (msg_time, msg_partition, msg_offset)) AS id,
+       arg_max_null(timestamp, (msg_time, msg_partition, msg_offset)) AS timestamp,
+       sum(temperature) / count(*) AS average_temperature,
+       sum(humidity) / count(*) AS average_humidity
+FROM members GROUP BY project_guid, ws"""
+
+FEATURE_READBACK_CTE = f"""
+fmsgs AS (
+  SELECT DISTINCT msg_partition, msg_offset, msg_time, value FROM feature_messages
+),
+fvalid AS (
+  SELECT *, CASE WHEN coalesce(json_valid(value), false) THEN value ELSE 'null' END AS jv
+  FROM fmsgs
+),
+fsafe AS (
+  SELECT * REPLACE (CASE WHEN json_type(jv) = 'OBJECT' THEN jv ELSE '{{}}' END AS jv),
+         json_type(jv) = 'OBJECT' AS is_obj FROM fvalid
+),
+fobj AS (
+  SELECT * FROM fsafe WHERE is_obj AND json_type(jv, '$.features') = 'OBJECT'
+),
+readback AS (
+  SELECT msg_partition, msg_offset, msg_time,
+    json_extract_string(jv, '$.project_guid') AS project_guid,
+    json_extract_string(jv, '$.id') AS id,
+    json_extract_string(jv, '$.timestamp') AS timestamp,
+    CASE WHEN json_type(jv, '$.features.average_temperature') IN {_NUMBER}
+         THEN CAST(json_extract(jv, '$.features.average_temperature') AS DOUBLE) END
+      AS average_temperature,
+    CASE WHEN json_type(jv, '$.features.average_humidity') IN {_NUMBER}
+         THEN CAST(json_extract(jv, '$.features.average_humidity') AS DOUBLE) END
+      AS average_humidity
+  FROM fobj
+)"""
+
+FEATURE_READBACK_SQL = f"WITH {FEATURE_READBACK_CTE}\nSELECT * FROM readback"
+
+LATEST_FEATURES_BY_PROJECT_SQL = f"""WITH {FEATURE_READBACK_CTE}
+SELECT project_guid, count(*) AS records,
+  arg_max_null(msg_time, (msg_time, msg_partition, msg_offset)) AS msg_time,
+  arg_max_null(id, (msg_time, msg_partition, msg_offset)) AS id,
+  arg_max_null(timestamp, (msg_time, msg_partition, msg_offset)) AS timestamp,
+  arg_max_null(average_temperature, (msg_time, msg_partition, msg_offset)) AS average_temperature,
+  arg_max_null(average_humidity, (msg_time, msg_partition, msg_offset)) AS average_humidity
+FROM readback WHERE project_guid IS NOT NULL GROUP BY project_guid"""
+
+_LATEST_COMMITS = """
+commits AS (
+  SELECT group_id, topic, topic_partition,
+         arg_max(committed_offset, commit_time) AS committed_offset
+  FROM consumer_offsets GROUP BY ALL
+)"""
+
+
+def _positions(group: str, topic: str, table: str, without: str) -> str:
+    fallback = "min(m.msg_offset)" if without == "earliest" else "max(m.msg_offset) + 1"
+    return f"""SELECT '{group}' AS group_id, m.msg_partition AS topic_partition,
+       any_value(c.committed_offset) IS NOT NULL AS has_commit,
+       coalesce(any_value(c.committed_offset), {fallback}) AS start_offset,
+       max(m.msg_offset) + 1 AS end_offset,
+       max(m.msg_offset) + 1 - coalesce(any_value(c.committed_offset), {fallback}) AS lag
+FROM {table} m LEFT JOIN commits c
+  ON c.group_id = '{group}' AND c.topic = '{topic}' AND c.topic_partition = m.msg_partition
+GROUP BY m.msg_partition"""
+
+
+RESUME_POSITIONS_SQL = f"""WITH {_LATEST_COMMITS}
+{_positions('feature-extraction', 'sensor.raw', 'sensor_messages', 'earliest')}
+UNION ALL {_positions('inference-relay', 'device.raw', 'device_records', 'latest')}
+UNION ALL {_positions('feature-monitor', 'sensor.features', 'feature_messages', 'latest')}
+UNION ALL {_positions('pb-decoder', 'sensor.raw.pb', 'proto_messages', 'earliest')}"""
+
+RESUME_SCAN_SQL = f"""WITH {_LATEST_COMMITS},
+starts AS ({_positions('feature-extraction', 'sensor.raw', 'sensor_messages', 'earliest')})
+SELECT DISTINCT m.msg_partition, m.msg_offset, m.msg_time, m.msg_key, m.value
+FROM sensor_messages m JOIN starts s ON s.topic_partition = m.msg_partition
+WHERE m.msg_offset >= s.start_offset"""
+
+# Job name to reference SQL.
+REFERENCE_SQL = {
+    "reading_decode": READING_DECODE_SQL,
+    "rejected_readings": REJECTED_READINGS_SQL,
+    "reading_quality_daily": READING_QUALITY_DAILY_SQL,
+    "trailing_mean_range_by_project": TRAILING_MEAN_RANGE_BY_PROJECT_SQL,
+    "trailing_mean_range_global": TRAILING_MEAN_RANGE_GLOBAL_SQL,
+    "trailing_mean_daily_by_project": TRAILING_MEAN_DAILY_BY_PROJECT_SQL,
+    "tumbling_minute_means": TUMBLING_MINUTE_MEANS_SQL,
+    "instant_mean_by_project": INSTANT_MEAN_BY_PROJECT_SQL,
+    "hopping_backfill_by_project": HOPPING_BACKFILL_BY_PROJECT_SQL,
+    "feature_readback": FEATURE_READBACK_SQL,
+    "latest_features_by_project": LATEST_FEATURES_BY_PROJECT_SQL,
+    "resume_positions": RESUME_POSITIONS_SQL,
+    "resume_scan": RESUME_SCAN_SQL,
+}
 
 
 def reference_sql() -> dict[str, str]:
     """Job name to SQL text, for every job with a reference query."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(REFERENCE_SQL)
