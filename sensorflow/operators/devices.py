@@ -92,6 +92,19 @@ def register_extractor(spark: SparkSession, name: str = "extract_features",
     return name
 
 
+def register_pandas_extractor(spark: SparkSession, fn, name: str = "extract_features",
+                              returns: str = "string") -> str:
+    """Register a Python feature extractor by name.
+
+    ``fn(project_guid, sensor_id, timestamp, doubles)`` receives four pandas
+    Series of text (one Arrow batch at a time) and returns a Series; SQL
+    calls it as ``name(projectGuid, sensorId, timestamp, doubles)``.
+    """
+    from pyspark.sql.functions import pandas_udf
+    spark.udf.register(name, pandas_udf(fn, returns))
+    return name
+
+
 def sql_enrichment(messages: DataFrame, view: str = "device_records_table",
                    extractor: str | None = None) -> DataFrame:
     """Run the enrichment as SQL over a named table of the declared columns:

@@ -228,3 +228,22 @@ def test_static_enrichment_profiles(spark, sf001):
         assert all(r.key == pg and r.project_records == len(rs) for r in rs)
         sensors = {r.sensorId for r in rs if r.sensorId is not None}
         assert rs[0].project_devices == len(sensors)
+
+
+def test_pandas_extractor_hook(spark):
+    import pandas as pd
+    from sensorflow.operators.devices import register_pandas_extractor
+
+    def total(project_guid: pd.Series, sensor_id: pd.Series, timestamp: pd.Series,
+              doubles: pd.Series) -> pd.Series:
+        return doubles.map(lambda d: json.dumps({"total": sum(json.loads(d).values())}))
+
+    name = register_pandas_extractor(spark, total, "sum_extractor")
+    spark.createDataFrame([("p", "s1", "2024-01-01T00:00:00Z", '{"a":1,"b":2}')],
+                          "projectGuid string, sensorId string, timestamp string, doubles string"
+                          ).createOrReplaceTempView("hook_input")
+    row = spark.sql(f"SELECT projectGuid, sensorId, timestamp, "
+                    f"{name}(projectGuid, sensorId, timestamp, doubles) AS doubles "
+                    f"FROM hook_input").first()
+    assert tuple(row)[:3] == ("p", "s1", "2024-01-01T00:00:00Z")
+    assert json.loads(row.doubles) == {"total": 3}
