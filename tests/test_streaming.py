@@ -132,3 +132,31 @@ def test_feature_monitor_keeps_latest_per_project(spark, sf001, tmp_path):
     expected = {r.project_guid: r.records
                 for r in batch.latest_features_by_project(spark, sf001).collect()}
     assert latest == expected
+
+
+def test_saved_fault_model_scores_stream(spark, sf001, tmp_path):
+    from sensorflow.plans import models as model_jobs
+    model_path = str(tmp_path / "model")
+    batch_scores = {(r.msg_partition, r.msg_offset): r.fault_score
+                    for r in model_jobs.device_fault_classifier(spark, sf001, model_path).collect()}
+    msgs = once_per_message(read_table(spark, sf001, "device_records"))
+    src = str(tmp_path / "src")
+    msgs.repartition(2).write.parquet(src)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.fault_scores_stream(spark, src, model_path, sink, ckpt,
+                             schema=msgs.schema).awaitTermination()
+    streamed = {(r.msg_partition, r.msg_offset): r.fault_score
+                for r in read_sink(spark, sink).collect()}
+    assert streamed.keys() == batch_scores.keys()
+    assert all(abs(streamed[k] - batch_scores[k]) < 1e-9 for k in streamed)
+
+
+def test_command_line_runs_trailing_job(spark, dumps, tmp_path):
+    from sensorflow.streaming.__main__ import main
+    root, files, schema = dumps
+    src = tmp_path / "src"
+    stage(src, files, 3)
+    sink = str(tmp_path / "sink")
+    main(["trailing", "--source", str(src), "--sink", sink,
+          "--checkpoint", str(tmp_path / "ckpt"), "--keys", "project_guid"])
+    assert read_sink(spark, sink).count() > 0
