@@ -23,6 +23,7 @@ from sensorflow.operators.devices import (device_table, enrichment_rejects,
                                           keyed_static_enrichment, sql_enrichment,
                                           table_copy)
 from sensorflow.operators.features import feature_readback as _readback
+from sensorflow.operators.fleet import clock_skew, reporting_gaps
 from sensorflow.operators.features import latest_by_project
 from sensorflow.operators.proto import decode_payloads, encode_payload
 from sensorflow.operators.records import feature_record, mark_processed
@@ -249,6 +250,17 @@ def approx_active_sensors(spark: SparkSession, folder: str, rsd: float = 0.01) -
                  F.approx_count_distinct("sensor_id", rsd).alias("active_sensors")))
 
 
+def device_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: how far broker time trails event time, and readings
+    stamped ahead of the broker, to spot clocks that are off."""
+    return clock_skew(_readings(spark, folder))
+
+
+def sensor_gaps_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and event day: readings and the longest silence."""
+    return reporting_gaps(_readings(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # mark processed
 

@@ -164,3 +164,29 @@ def test_mark_processed(spark, sf001):
 def test_every_job_runs_on_odd_rows(spark, odd, job):
     df = getattr(batch, job)(spark, odd)
     df.count()
+
+
+def test_device_clock_skew_and_gaps(spark, sf001, readings):
+    import datetime
+    per_device, per_day = {}, {}
+    for r in readings:
+        if r["sid"] is None:
+            continue
+        delay = r["mt"].timestamp() - r["t"]
+        per_device.setdefault((r["pg"], r["sid"]), []).append(delay)
+        day = datetime.datetime.fromtimestamp(r["t"], datetime.UTC).date()
+        per_day.setdefault((r["pg"], r["sid"], day), []).append(r["t"])
+    skew = {(r.project_guid, r.sensor_id): r for r in batch.device_clock_skew(spark, sf001).collect()}
+    assert skew.keys() == per_device.keys()
+    for k, delays in per_device.items():
+        s = skew[k]
+        assert s.readings == len(delays)
+        assert abs(s.max_delay_seconds - max(delays)) < 1e-6
+        assert s.ahead_readings == sum(1 for d in delays if d < -1)
+    gaps = {(r.project_guid, r.sensor_id, r.day): r for r in batch.sensor_gaps_daily(spark, sf001).collect()}
+    assert gaps.keys() == per_day.keys()
+    for k, ts in per_day.items():
+        secs = sorted(set(ts))
+        g = gaps[k]
+        assert (g.readings, g.distinct_seconds) == (len(ts), len(secs))
+        assert g.max_gap_seconds == (max(b - a for a, b in zip(secs, secs[1:])) if len(secs) > 1 else None)
