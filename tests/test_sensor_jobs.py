@@ -190,3 +190,14 @@ def test_device_clock_skew_and_gaps(spark, sf001, readings):
         g = gaps[k]
         assert (g.readings, g.distinct_seconds) == (len(ts), len(secs))
         assert g.max_gap_seconds == (max(b - a for a, b in zip(secs, secs[1:])) if len(secs) > 1 else None)
+
+
+def test_arrival_trailing_on_odd_rows(spark, odd):
+    rows = models.accepted(odd)
+    for job, key in (("trailing_features_job", lambda r: r["g"]),
+                     ("trailing_features_by_project", lambda r: r["pg"])):
+        expected = models.arrival_frames(rows, key)
+        got = keyed(getattr(batch, job)(spark, odd), "msg_partition", "msg_offset")
+        assert got.keys() == expected.keys()
+        for k, (n, x, y) in expected.items():
+            assert (got[k].average_temperature, got[k].average_humidity) == (round(x, 2), round(y, 2))
