@@ -17,13 +17,11 @@ def dumps(spark, sf001, tmp_path_factory):
     """sensor_messages once per message, cut by arrival into three files."""
     root = tmp_path_factory.mktemp("stream-source")
     msgs = once_per_message(read_table(spark, sf001, "sensor_messages"))
-    bounds = msgs.approxQuantile("msg_offset", [0.5], 0.0)
     times = sorted(r[0] for r in msgs.select("msg_time").collect())
     cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
     parts = [msgs.filter(F.col("msg_time") < cuts[0]),
              msgs.filter((F.col("msg_time") >= cuts[0]) & (F.col("msg_time") < cuts[1])),
              msgs.filter(F.col("msg_time") >= cuts[1])]
-    del bounds
     folders = []
     for i, part in enumerate(parts):
         path = str(root / f"part{i}")
