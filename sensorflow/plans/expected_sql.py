@@ -221,8 +221,8 @@ SELECT DISTINCT m.msg_partition, m.msg_offset, m.msg_time, m.msg_key, m.value
 FROM sensor_messages m JOIN starts s ON s.topic_partition = m.msg_partition
 WHERE m.msg_offset >= s.start_offset"""
 
-# Job name to reference SQL.
-REFERENCE_SQL = {
+# Job name to expected SQL.
+EXPECTED_SQL = {
     "reading_decode": READING_DECODE_SQL,
     "rejected_readings": REJECTED_READINGS_SQL,
     "reading_quality_daily": READING_QUALITY_DAILY_SQL,
@@ -239,6 +239,6 @@ REFERENCE_SQL = {
 }
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to SQL text, for every job with a reference query."""
-    return dict(REFERENCE_SQL)
+def expected_sql() -> dict[str, str]:
+    """Job name to SQL text, for every job with an expected-result query."""
+    return dict(EXPECTED_SQL)

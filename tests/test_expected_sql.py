@@ -1,4 +1,4 @@
-"""Jobs equal their reference SQL run in DuckDB over the same tables."""
+"""Jobs equal their expected SQL run in DuckDB over the same tables."""
 
 import datetime
 import math
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from sensorflow.plans import batch
-from sensorflow.plans.reference_sql import REFERENCE_SQL
+from sensorflow.plans.expected_sql import EXPECTED_SQL
 
 TABLES = ["sensor_messages", "feature_messages", "device_records", "proto_messages",
           "consumer_offsets"]
@@ -37,9 +37,9 @@ def rows(records):
     return sorted((tuple(norm(v) for v in r) for r in records), key=repr)
 
 
-@pytest.mark.parametrize("job", sorted(REFERENCE_SQL))
-def test_job_equals_reference_sql(spark, sf001, duck, job):
+@pytest.mark.parametrize("job", sorted(EXPECTED_SQL))
+def test_job_equals_expected_sql(spark, sf001, duck, job):
     df = getattr(batch, job)(spark, sf001)
-    expected = duck.sql(REFERENCE_SQL[job])
+    expected = duck.sql(EXPECTED_SQL[job])
     assert [c.lower() for c in expected.columns] == [c.lower() for c in df.columns]
     assert rows(df.collect()) == rows(expected.fetchall())
