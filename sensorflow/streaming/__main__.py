@@ -27,6 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", help="topic to subscribe to (kafka)")
     parser.add_argument("--starting-offsets", default="earliest")
     parser.add_argument("--keys", default=None, help="comma-separated key columns")
+    parser.add_argument("--dedupe-within", default=None,
+                        help="drop repeated copies of a message within this broker-time delay, "
+                             "e.g. '10 minutes' (for replayed dumps)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -39,17 +42,19 @@ def main(argv: list[str] | None = None) -> None:
         schema = spark.read.format(args.format).load(args.source).schema
     common = {"source_format": args.format, "schema": schema, "source_options": opts}
     keys = tuple(args.keys.split(",")) if args.keys else None
+    once = {"once_within_delay": args.dedupe_within}
     if args.job == "trailing":
         queries = jobs.trailing_features_stream(spark, args.source, args.sink, args.checkpoint,
-                                                keys=keys or ("group_key",), **common)
+                                                keys=keys or ("group_key",), **common, **once)
     elif args.job == "hopping":
         queries = [jobs.hopping_features_stream(spark, args.source, args.sink, args.checkpoint,
                                                 keys=keys or ("group_key",), **common)]
     elif args.job == "relay":
-        queries = jobs.relay_stream(spark, args.source, args.sink, args.checkpoint, **common)
+        queries = jobs.relay_stream(spark, args.source, args.sink, args.checkpoint, **common,
+                                    **once)
     elif args.job == "mark":
         queries = jobs.mark_processed_stream(spark, args.source, args.sink, args.checkpoint,
-                                             **common)
+                                             **common, **once)
     else:
         queries = [jobs.feature_monitor_stream(spark, args.source, args.sink, args.checkpoint,
                                                **common)]

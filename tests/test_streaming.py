@@ -158,3 +158,33 @@ def test_command_line_runs_trailing_job(spark, dumps, tmp_path):
     main(["trailing", "--source", str(src), "--sink", sink,
           "--checkpoint", str(tmp_path / "ckpt"), "--keys", "project_guid"])
     assert read_sink(spark, sink).count() > 0
+
+
+def test_trailing_stream_drops_dump_copies(spark, sf001, tmp_path):
+    """Replaying the raw dump (copies included) with the bounded dedupe gives
+    the batch job's output exactly once per message."""
+    msgs = read_table(spark, sf001, "sensor_messages")
+    times = sorted(r[0] for r in msgs.select("msg_time").collect())
+    cut = times[len(times) // 2]
+    folders = []
+    for i, part in enumerate([msgs.filter(F.col("msg_time") < cut),
+                              msgs.filter(F.col("msg_time") >= cut)]):
+        path = str(tmp_path / f"part{i}")
+        part.coalesce(1).write.parquet(path)
+        folders.append(glob.glob(f"{path}/*.parquet")[0])
+    src = tmp_path / "src"
+    stage(src, folders, 2)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for q in jobs.trailing_features_stream(spark, str(src), sink, ckpt, schema=msgs.schema,
+                                           source_options={"maxFilesPerTrigger": "1"},
+                                           once_within_delay="1 hour"):
+        q.awaitTermination()
+    got = read_sink(spark, sink).collect()
+    keys = [(r.msg_partition, r.msg_offset) for r in got]
+    expected = {(r.msg_partition, r.msg_offset): (r.average_temperature, r.average_humidity)
+                for r in batch.trailing_features_job(spark, sf001).collect()}
+    assert len(keys) == len(set(keys)) and set(keys) == set(expected)
+    for r in got:
+        feats = json.loads(r.value)["features"]
+        assert (feats["average_temperature"], feats["average_humidity"]) == expected[
+            (r.msg_partition, r.msg_offset)]
