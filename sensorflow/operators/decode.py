@@ -67,7 +67,8 @@ def reading_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = (),
+                     keep_topic: bool = False) -> DataFrame:
     """Every message once with its ``reason`` and decoded reading fields.
 
     The body is parsed once per message.  Accepting or rejecting happens
@@ -77,10 +78,12 @@ def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     """
     fields = reading_fields(check_messages(messages))
     cols = READING_COLUMNS + ["msg_time", "group_key", "reason"] + list(extra)
-    return once_per_message(fields.select("topic", *dict.fromkeys(cols))).drop("topic")
+    once = once_per_message(fields.select("topic", *dict.fromkeys(cols)))
+    return once if keep_topic else once.drop("topic")
 
 
-def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = (),
+                      keep_topic: bool = False) -> DataFrame:
     """One row per accepted message, each message once.
 
     Columns: :data:`READING_COLUMNS` plus ``msg_time`` (arrival) and
@@ -88,7 +91,8 @@ def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     and any ``extra`` message columns asked for (``value`` for jobs that
     rebuild the body).
     """
-    return decoded_messages(messages, extra).filter(F.col("reason").isNull()).drop("reason")
+    return (decoded_messages(messages, extra, keep_topic)
+            .filter(F.col("reason").isNull()).drop("reason"))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

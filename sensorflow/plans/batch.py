@@ -118,7 +118,19 @@ def trailing_features_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 def feature_record_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed job's sink messages: each reading's body with ``doubles``
     replaced by its trailing ``features``."""
-    out = _trailing_by_arrival(spark, folder, ["group_key"], extra=("value",))
+    # frames are computed on narrow rows; bodies (some several KB) join back
+    # by message id afterwards instead of travelling through (and being
+    # cached by) the chunk pass.  The join keeps accepted messages only, so
+    # bodies need no second parse.
+    # The join uses the message id the deduplication is partitioned by, so
+    # the bodies are not shuffled a second time.
+    messages = read_table(spark, folder, "sensor_messages")
+    ids = ["topic", "msg_partition", "msg_offset"]
+    frames = arrival_trailing_mean(accepted_readings(messages, keep_topic=True), ["group_key"],
+                                   TRAILING_SECONDS, ARRIVAL_ORDER, _arrival_seconds(),
+                                   payload=ids)
+    bodies = once_per_message(messages.select(*ids, "value"))
+    out = _rounded(frames).join(bodies, ids)
     record = feature_record(F.col("value"), {
         "average_temperature": F.col("average_temperature"),
         "average_humidity": F.col("average_humidity")})
