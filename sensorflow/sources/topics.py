@@ -24,16 +24,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Parsing message bodies is CPU-bound work fused into the scan stage.
     When the table scans as fewer splits than the cluster has cores (a
-    small table, or files of one row group), the rows are spread
-    round-robin so that parsing uses every core; large tables already scan
-    as many splits and are left as they are.
+    small table, or files of one row group), the rows are spread over the
+    cores so that parsing uses every one; large tables already scan as many
+    splits and are left as they are.
     """
     from sensorflow.session import make_importable
     make_importable(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        # spreading by message id also gives the per-message deduplication
+        # the distribution it needs, so that shuffle is not repeated
+        ids = [c for c in MESSAGE_ID if c in df.columns]
+        df = df.repartition(cores, *ids) if len(ids) == len(MESSAGE_ID) else df.repartition(cores)
     return df
 
 
