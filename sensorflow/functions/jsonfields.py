@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 # JSON scalar type names reported by schema_of_variant for numbers.
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-# White space JSON allows before a value.
+# White space JSON allows around a value; an object body starts with { and
+# ends with } (Spark's parser would otherwise accept text after the object).
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_OBJECT_END = r"\}[ \t\n\r]*$"
 
 
 def parse_json_object(text: Column) -> Column:
-    """Variant of a body that is a JSON object, else null."""
-    return F.when(F.regexp_like(text, F.lit(_OBJECT_START)),
-                  F.try_parse_json(text))
+    """Variant of a body that is a JSON object, else null.
+
+    A repeated key keeps its last value when the session allows duplicate
+    keys (see :func:`sensorflow.session.configure_json`), as JSON readers
+    conventionally do.
+    """
+    shaped = F.regexp_like(text, F.lit(_OBJECT_START)) & F.regexp_like(text, F.lit(_OBJECT_END))
+    return F.when(shaped, F.try_parse_json(text))
 
 
 def json_kind(doc: Column, path: str) -> Column:

@@ -30,9 +30,17 @@ def build_session(master: str = "local[*]", app: str = "sensorflow",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     make_importable(spark)
+    configure_json(spark)
     return spark
 
 
+def configure_json(spark: SparkSession) -> None:
+    """Parse JSON bodies the way JSON readers conventionally do: a key that
+    appears twice in an object keeps its last value instead of failing the
+    whole body."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def make_importable(spark: SparkSession) -> None:
     """Let Python workers import this package when it is not installed.
 

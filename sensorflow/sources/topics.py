@@ -28,8 +28,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     cores so that parsing uses every one; large tables already scan as many
     splits and are left as they are.
     """
-    from sensorflow.session import make_importable
+    from sensorflow.session import configure_json, make_importable
     make_importable(spark)
+    configure_json(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -98,8 +99,9 @@ def read_topic_stream(spark: SparkSession, source: str, *,
     ``options`` must hold ``subscribe``); any file format reads a folder of
     dump files, which is how jobs are replayed and tested offline.
     """
-    from sensorflow.session import make_importable
+    from sensorflow.session import configure_json, make_importable
     make_importable(spark)
+    configure_json(spark)
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         reader = reader.options(**(options or {}))

@@ -51,3 +51,19 @@ def test_json_field_types(spark):
                     *[is_json_number(doc, f"$.{k}").alias("n" + k) for k in "chqgz"]).first()
     assert (row.a, row.b, row.c, row.d, row.g, row.z) == (None, "x ", "1", '{"e":2}', "true", None)
     assert (row.nc, row.nh, row.nq, row.ng, row.nz) == (True, True, False, False, False)
+
+
+def test_object_bodies_follow_json_rules(spark):
+    import json
+    # made-up bodies: a repeated key, text after the object, white space around it
+    bodies = ['{"a": 1, "a": 2}', '{"a": 1} x', ' {"a": 1}\n', '[1, 2]', '{"a": ', '']
+    df = spark.createDataFrame([(b,) for b in bodies], "v string")
+    got = [r[0] for r in df.select(F.to_json(parse_json_object(F.col("v")))).collect()]
+    for body, text in zip(bodies, got):
+        try:
+            expected = json.loads(body)
+        except ValueError:
+            expected = None
+        if not isinstance(expected, dict):
+            expected = None
+        assert (json.loads(text) if text else None) == expected, body
