@@ -8,7 +8,7 @@ the Spark jobs; they are specifications and take no part in any job.
 from __future__ import annotations
 
 
-def _round2(x: str) -> str:
+def round2_sql(x: str) -> str:
     """Python's round(x, 2): exact binary value, ties to even (Dekker split
     of 100 * x gives the exact rounding error of the product)."""
     y = f"(({x}) * 100.0)"
@@ -112,7 +112,7 @@ framed AS (
   GROUP BY ALL
 )
 SELECT msg_partition, msg_offset, {key.replace('r.', '')} event_time, readings,
-       {_round2('t')} AS average_temperature, {_round2('h')} AS average_humidity
+       {round2_sql('t')} AS average_temperature, {round2_sql('h')} AS average_humidity
 FROM framed"""
 
 
