@@ -77,7 +77,8 @@ readings AS (
     ts_text AS timestamp, event_time,
     CAST(json_extract(jv, '$.doubles.temperature') AS DOUBLE) AS temperature,
     CAST(json_extract(jv, '$.doubles.humidity') AS DOUBLE) AS humidity,
-    json_extract_string(jv, '$.sensor_id') AS sensor_id
+    json_extract_string(jv, '$.sensor_id') AS sensor_id,
+    left(value, 1) AS group_key
   FROM decoded WHERE reason IS NULL
 )"""
 
@@ -221,6 +222,113 @@ SELECT DISTINCT m.msg_partition, m.msg_offset, m.msg_time, m.msg_key, m.value
 FROM sensor_messages m JOIN starts s ON s.topic_partition = m.msg_partition
 WHERE m.msg_offset >= s.start_offset"""
 
+_ARRIVAL = "msg_time, msg_partition, msg_offset"
+
+
+def _arrival_frame_sql(group: list[str], cols: list[str]) -> str:
+    """Arrival-order frames: reading j stays in the frames of later readings
+    of its group until the first later reading more than 30 s newer than it."""
+    part = ", ".join(group)
+    same = " AND ".join(f"b.{g} IS NOT DISTINCT FROM a.{g}" for g in group)
+    same_ij = " AND ".join(f"j.{g} IS NOT DISTINCT FROM i.{g}" for g in group)
+    picked = ", ".join(f"i.{c}" for c in cols)
+    return f"""WITH {SENSOR_DECODE_CTE},
+o AS (
+  SELECT *, CAST(epoch(event_time) AS BIGINT) AS t,
+         row_number() OVER (PARTITION BY {part} ORDER BY {_ARRIVAL}) AS pos
+  FROM readings
+),
+evict AS (
+  SELECT a.{group[0]}, {", ".join(f"a.{g}" for g in group[1:]) + ", " if group[1:] else ""}a.pos,
+         coalesce(min(b.pos), 9223372036854775807) AS e
+  FROM o a LEFT JOIN o b ON {same} AND b.pos > a.pos AND b.t > a.t + 30
+  GROUP BY ALL
+),
+member AS (
+  SELECT o.*, evict.e FROM o JOIN evict
+    ON {" AND ".join(f"evict.{g} IS NOT DISTINCT FROM o.{g}" for g in group)} AND evict.pos = o.pos
+),
+framed AS (
+  SELECT {picked}, sum(j.temperature) / count(*) AS tt, sum(j.humidity) / count(*) AS hh
+  FROM o i JOIN member j ON {same_ij} AND j.pos <= i.pos AND i.pos < j.e
+  GROUP BY {picked}, i.pos
+)
+SELECT {", ".join(cols)}, {round2_sql('tt')} AS average_temperature,
+       {round2_sql('hh')} AS average_humidity FROM framed"""
+
+
+_FEATURE_COLS = ["msg_partition", "msg_offset", "project_guid", "id", "timestamp"]
+TRAILING_FEATURES_JOB_SQL = _arrival_frame_sql(["group_key"], _FEATURE_COLS)
+TRAILING_FEATURES_BY_PROJECT_SQL = _arrival_frame_sql(["project_guid"], _FEATURE_COLS)
+TRAILING_FEATURES_BY_SENSOR_SQL = _arrival_frame_sql(
+    ["project_guid", "sensor_id"],
+    ["msg_partition", "msg_offset", "project_guid", "sensor_id", "id", "timestamp"])
+
+TRAILING_MEAN_ARRIVAL_TIES_BY_PROJECT_SQL = f"""WITH {SENSOR_DECODE_CTE},
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY project_guid ORDER BY {_ARRIVAL}) AS pos FROM readings
+),
+framed AS (
+  SELECT i.msg_partition, i.msg_offset, i.project_guid, count(*) AS readings,
+         sum(j.temperature) / count(*) AS tt, sum(j.humidity) / count(*) AS hh
+  FROM o i JOIN o j ON j.project_guid IS NOT DISTINCT FROM i.project_guid
+   AND ((j.event_time >= i.event_time - INTERVAL 30 SECOND AND j.event_time < i.event_time)
+        OR (j.event_time = i.event_time AND j.pos <= i.pos))
+  GROUP BY i.msg_partition, i.msg_offset, i.project_guid
+)
+SELECT msg_partition, msg_offset, project_guid, readings,
+       {round2_sql('tt')} AS average_temperature, {round2_sql('hh')} AS average_humidity
+FROM framed"""
+
+# Zero-delay watermark: the greatest event time among readings that arrived
+# strictly before each reading, across the whole stream.
+WATERMARKED_CTE = f"""
+wm AS (
+  SELECT *, CAST(epoch(event_time) AS BIGINT) AS t,
+         max(CAST(epoch(event_time) AS BIGINT)) OVER (
+           ORDER BY {_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM readings
+),
+drops AS (
+  SELECT *, CAST((CASE WHEN w >= floor(t / 5) * 5 + 5 THEN 1 ELSE 0 END)
+       + (CASE WHEN w >= floor(t / 5) * 5 + 10 THEN 1 ELSE 0 END)
+       + (CASE WHEN w >= floor(t / 5) * 5 + 15 THEN 1 ELSE 0 END)
+       + (CASE WHEN w >= floor(t / 5) * 5 + 20 THEN 1 ELSE 0 END) AS INT) AS dropped
+  FROM wm
+)"""
+
+
+def _hopping_late_sql(group: str, last: list[str]) -> str:
+    picks = ",\n       ".join(
+        f"arg_max_null({c}, ({_ARRIVAL})) AS {c}" for c in last)
+    return f"""WITH {SENSOR_DECODE_CTE},{WATERMARKED_CTE},
+members AS (
+  SELECT d.*, CAST(floor(t / 5) * 5 - 15 + k AS BIGINT) AS ws
+  FROM drops d, (VALUES (0), (5), (10), (15)) AS o(k)
+)
+SELECT {group}, to_timestamp(ws) AS window_start, to_timestamp(ws + 20) AS window_end,
+       {picks},
+       sum(temperature) / count(*) AS average_temperature,
+       sum(humidity) / count(*) AS average_humidity
+FROM members WHERE w IS NULL OR ws + 20 > w
+GROUP BY {group}, ws"""
+
+
+HOPPING_FEATURES_BY_PROJECT_SQL = _hopping_late_sql("project_guid", ["id", "timestamp"])
+HOPPING_FEATURES_JOB_SQL = _hopping_late_sql("group_key", ["project_guid", "id", "timestamp"])
+
+LATE_WINDOW_DROPS_SQL = f"""WITH {SENSOR_DECODE_CTE},{WATERMARKED_CTE}
+SELECT msg_partition, msg_offset, project_guid, event_time, to_timestamp(w) AS watermark,
+       dropped AS dropped_windows
+FROM drops WHERE dropped > 0"""
+
+LATE_READINGS_DAILY_SQL = f"""WITH {SENSOR_DECODE_CTE},{WATERMARKED_CTE}
+SELECT project_guid, CAST(timezone('UTC', msg_time) AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE dropped BETWEEN 1 AND 3) AS partly_dropped,
+       count(*) FILTER (WHERE dropped = 4) AS fully_dropped,
+       CAST(max(w - t) FILTER (WHERE dropped > 0) AS BIGINT) AS max_lateness_seconds
+FROM drops GROUP BY ALL"""
+
 # Job name to expected SQL.
 EXPECTED_SQL = {
     "reading_decode": READING_DECODE_SQL,
@@ -236,6 +344,14 @@ EXPECTED_SQL = {
     "latest_features_by_project": LATEST_FEATURES_BY_PROJECT_SQL,
     "resume_positions": RESUME_POSITIONS_SQL,
     "resume_scan": RESUME_SCAN_SQL,
+    "trailing_features_job": TRAILING_FEATURES_JOB_SQL,
+    "trailing_features_by_project": TRAILING_FEATURES_BY_PROJECT_SQL,
+    "trailing_features_by_sensor": TRAILING_FEATURES_BY_SENSOR_SQL,
+    "trailing_mean_arrival_ties_by_project": TRAILING_MEAN_ARRIVAL_TIES_BY_PROJECT_SQL,
+    "hopping_features_by_project": HOPPING_FEATURES_BY_PROJECT_SQL,
+    "hopping_features_job": HOPPING_FEATURES_JOB_SQL,
+    "late_window_drops": LATE_WINDOW_DROPS_SQL,
+    "late_readings_daily": LATE_READINGS_DAILY_SQL,
 }
 
 
