@@ -329,6 +329,20 @@ SELECT project_guid, CAST(timezone('UTC', msg_time) AS DATE) AS day, count(*) AS
        CAST(max(w - t) FILTER (WHERE dropped > 0) AS BIGINT) AS max_lateness_seconds
 FROM drops GROUP BY ALL"""
 
+SENSOR_GAPS_DAILY_SQL = f"""WITH {SENSOR_DECODE_CTE},
+secs AS (
+  SELECT project_guid, sensor_id, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         CAST(epoch(event_time) AS BIGINT) AS t, count(*) AS n
+  FROM readings WHERE sensor_id IS NOT NULL GROUP BY ALL
+),
+gaps AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY project_guid, sensor_id, day ORDER BY t) AS gap
+  FROM secs
+)
+SELECT project_guid, sensor_id, day, sum(n) AS readings, count(*) AS distinct_seconds,
+       CAST(max(gap) AS BIGINT) AS max_gap_seconds
+FROM gaps GROUP BY ALL"""
+
 # Job name to expected SQL.
 EXPECTED_SQL = {
     "reading_decode": READING_DECODE_SQL,
@@ -352,6 +366,7 @@ EXPECTED_SQL = {
     "hopping_features_job": HOPPING_FEATURES_JOB_SQL,
     "late_window_drops": LATE_WINDOW_DROPS_SQL,
     "late_readings_daily": LATE_READINGS_DAILY_SQL,
+    "sensor_gaps_daily": SENSOR_GAPS_DAILY_SQL,
 }
 
 
