@@ -83,16 +83,28 @@ def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = (),
 
 
 def accepted_readings(messages: DataFrame, extra: tuple[str, ...] = (),
-                      keep_topic: bool = False) -> DataFrame:
+                      keep_topic: bool = False, on_error: str = "reject") -> DataFrame:
     """One row per accepted message, each message once.
 
     Columns: :data:`READING_COLUMNS` plus ``msg_time`` (arrival) and
     ``group_key`` (first character of the raw body, the deployed job's key),
     and any ``extra`` message columns asked for (``value`` for jobs that
     rebuild the body).
+
+    ``on_error="reject"`` leaves rejected messages out (see
+    :func:`rejected_messages` for the quarantine); ``"fail"`` stops the job
+    at the first rejected message, naming it and its reason.
     """
-    return (decoded_messages(messages, extra, keep_topic)
-            .filter(F.col("reason").isNull()).drop("reason"))
+    decoded = decoded_messages(messages, extra, keep_topic)
+    if on_error == "fail":
+        message = F.concat(F.lit("rejected message: partition "),
+                           F.col("msg_partition").cast("string"), F.lit(" offset "),
+                           F.col("msg_offset").cast("string"), F.lit(": "), F.col("reason"))
+        decoded = decoded.withColumn(
+            "reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)))
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    return decoded.filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

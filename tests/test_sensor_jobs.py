@@ -1,6 +1,7 @@
 """Sensor-message jobs against plain-Python statements of their results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorflow.plans import batch
 from tests import models
@@ -201,3 +202,18 @@ def test_arrival_trailing_on_odd_rows(spark, odd):
         assert got.keys() == expected.keys()
         for k, (n, x, y) in expected.items():
             assert (got[k].average_temperature, got[k].average_humidity) == (round(x, 2), round(y, 2))
+
+
+def test_fail_policy_stops_at_a_rejected_message(spark):
+    from sensorflow.operators.decode import accepted_readings
+    # made-up messages: one good reading and one truncated body
+    rows = [("sensor.raw", 0, 1, None, '{"timestamp": "2024-01-01T00:00:00Z", '
+             '"doubles": {"temperature": 1, "humidity": 2}}'),
+            ("sensor.raw", 0, 2, None, '{"timestamp": "2024-01-01T00:00:0')]
+    df = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, "
+                                     "msg_key string, value string").withColumn(
+        "msg_time", F.current_timestamp())
+    assert accepted_readings(df).count() == 1
+    with pytest.raises(Exception, match="offset 2: not_json"):
+        accepted_readings(df, on_error="fail").collect()
+    assert accepted_readings(df.filter("msg_offset = 1"), on_error="fail").count() == 1
