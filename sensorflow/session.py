@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,16 +61,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
-    checkpoint directory).  Jobs never invent a machine-local folder: when
-    the setting is absent this raises, and the caller (a test, a notebook)
-    must set it.
+    checkpoint directory).  Where neither is set, a session that runs inside
+    one process gets a temporary folder; a cluster has no folder that all its
+    machines share but the one it names, so this raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(root)
     return root
 
 
