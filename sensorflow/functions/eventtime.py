@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted form: 4-digit year, then 1- or 2-digit month, day, hour, minute
 # and second, a literal T and a trailing Z.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z$"
+EVENT_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -26,7 +26,12 @@ def parse_json_object(text: Column) -> Column:
     conventionally do.
     """
     shaped = F.regexp_like(text, F.lit(_OBJECT_START)) & F.regexp_like(text, F.lit(_OBJECT_END))
-    return F.when(shaped, F.try_parse_json(text))
+    # the parser stops after the first object: where another may follow, the
+    # body must also be the only element of a list
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    more = F.regexp_like(text, F.lit(r"(?s)\}.*\{"))
+    return F.when(shaped & F.when(more, alone).otherwise(True), F.try_parse_json(text))
 
 
 def json_kind(doc: Column, path: str) -> Column:

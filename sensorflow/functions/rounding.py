@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # Veltkamp splitting constant 2**27 + 1 for IEEE doubles.
 _SPLIT = 134217729.0
-# Beyond this magnitude every double is already a whole number of cents.
-_LIMIT = 2.0 ** 52 / 1000.0
+# From this magnitude on doubles lie further apart than hundredths, so every
+# one is the nearest to its own rounded value.
+_LIMIT = 2.0 ** 46
 
 
 def round_half_even_exact(col: Column | str, digits: int = 2) -> Column:

@@ -30,9 +30,13 @@ _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # values in a ``doubles`` JSON text (0 for an empty object).
 TOTAL_EXTRACTOR_SQL = """CAST(aggregate(
   map_values(try_variant_get(try_parse_json(doubles), '$', 'map<string,variant>')),
-  CAST(0 AS DECIMAL(38,10)),
-  (acc, x) -> CAST(acc + CAST(try_variant_get(x, '$', 'double') AS DECIMAL(38,10))
-                   AS DECIMAL(38,10))) AS DOUBLE)"""
+  named_struct('fine', CAST(0 AS DECIMAL(38,14)), 'vast', CAST(0 AS DOUBLE)),
+  (acc, x) -> named_struct(
+    'fine', CAST(acc.fine + CAST(IF(abs(try_variant_get(x, '$', 'double')) < 1e17,
+                                    try_variant_get(x, '$', 'double'), 0D) AS DECIMAL(38,14)) AS DECIMAL(38,14)),
+    'vast', acc.vast + IF(abs(try_variant_get(x, '$', 'double')) < 1e17,
+                          0D, try_variant_get(x, '$', 'double'))),
+  acc -> CAST(acc.fine AS DOUBLE) + acc.vast) AS DOUBLE)"""
 
 
 def device_table(messages: DataFrame) -> DataFrame:

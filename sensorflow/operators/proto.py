@@ -10,10 +10,11 @@ partitions and never pass through one task.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from sensorflow.functions.protowire import WireError, decode_message, encode_message
 
@@ -26,23 +27,22 @@ DECODED_FIELDS = T.StructType([
 ])
 
 
-@pandas_udf(DECODED_FIELDS)
-def _decode(payloads: pd.Series) -> pd.DataFrame:
-    parsed, pg, did, ts, entries = [], [], [], [], []
-    for buf in payloads:
-        row = None
-        if buf is not None:
-            try:
-                row = decode_message(bytes(buf))
-            except WireError:
-                row = None
-        parsed.append(row is not None)
-        pg.append(row[0] if row else None)
-        did.append(row[1] if row else None)
-        ts.append(row[2] if row else None)
-        entries.append(row[3] if row else None)
-    return pd.DataFrame({"parsed": parsed, "project_guid": pg, "data_id": did,
-                         "timestamp": ts, "entries": entries})
+@arrow_udf(DECODED_FIELDS)
+def _decode(payloads: pa.Array) -> pa.Array:
+    rows = []
+    for payload in payloads.to_pylist():
+        try:
+            row = decode_message(payload) if payload is not None else None
+        except WireError:
+            row = None
+        rows.append((row is not None, *(row or (None,) * 4)))
+    parsed, guid, data_id, stamp, entries = zip(*rows) if rows else ((),) * 5
+    # Arrow maps keep NaN, which pandas would turn into null
+    pairs = [None if entry is None else list(entry.items()) for entry in entries]
+    return pa.StructArray.from_arrays(
+        [pa.array(parsed, pa.bool_()), pa.array(guid, pa.string()), pa.array(data_id, pa.string()),
+         pa.array(stamp, pa.string()), pa.array(pairs, pa.map_(pa.string(), pa.float64()))],
+        names=DECODED_FIELDS.names)
 
 
 @pandas_udf(T.BinaryType())

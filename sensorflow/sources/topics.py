@@ -70,7 +70,7 @@ def kafka_source_options(bootstrap: str, topic: str, *,
     quotas and ACLs.
     """
     opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "false"}
+            "startingOffsets": starting, "failOnDataLoss": "true"}
     if group_id:
         opts["kafka.group.id"] = group_id
     if max_offsets_per_trigger:

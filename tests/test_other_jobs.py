@@ -181,7 +181,7 @@ def test_proto_encode_round_trips(spark, sf001, ):
         nums = {k: float(v) for k, v in json.loads(r["value"])["doubles"].items() if models.is_number(v)}
         assert (m.project_guid, m.data_id, m.timestamp) == (r["pg"] or "", r["id"] or "", r["ts"])
         assert dict(m.doubles) == nums
-        assert m.SerializeToString(deterministic=True) == bytes(row.payload) or len(nums) > 1
+        assert m.SerializeToString(deterministic=True) == bytes(row.payload)
 
 
 def test_fault_classifier_holds_out_accuracy(spark, sf001):

@@ -24,7 +24,7 @@ def test_kafka_options():
     opts = kafka_source_options("b:9092", "sensor.raw", starting="latest", group_id="g",
                                 max_offsets_per_trigger=1000)
     assert opts == {"kafka.bootstrap.servers": "b:9092", "subscribe": "sensor.raw",
-                    "startingOffsets": "latest", "failOnDataLoss": "false",
+                    "startingOffsets": "latest", "failOnDataLoss": "true",
                     "kafka.group.id": "g", "maxOffsetsPerTrigger": "1000"}
 
 
