@@ -88,7 +88,7 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, p
     when their texts are equal.
     """
     plan = mix(docs, weights, share, passes).where(F.col("taken") > 0)
-    times = (plan.groupBy(F.col("doc_id").alias("_taken_id"))
-             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")))
-    return (docs.join(times, docs["doc_id"].eqNullSafe(times["_taken_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
+    times = F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int")
+    copies = (plan.groupBy(F.col("doc_id").alias("taken_id")).agg(F.sequence(F.lit(1), times).alias("copies"))
+              .select("taken_id", F.explode("copies")))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).select(*[docs[c] for c in docs.columns])
