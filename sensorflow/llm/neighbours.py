@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 100
+LINES = 60
 WIDENING = 1.12
-FIRST_RADIUS = 0.5
+PROBES = 32
 #: A row at the radius falls into a window with probability 0.683.  The
-#: threshold lies two standard deviations below the expected collisions.
-THRESHOLD = math.floor(LINES * 0.683 - 2 * math.sqrt(LINES * 0.683 * 0.317))
+#: threshold lies one standard deviation below the expected collisions.
+THRESHOLD = math.floor(LINES * 0.683 - math.sqrt(LINES * 0.683 * 0.317))
 
 RESULT = "query_id long, vec_id long, score double"
 
@@ -39,25 +39,31 @@ class SortedProjections:
     makes it exactly one, so the nearest are those of largest inner product.
     """
 
-    def __init__(self, vectors: np.ndarray, seed: int = 5):
+    def __init__(self, vectors: np.ndarray, count: int, seed: int = 5):
         self.vectors = vectors
         scaled = vectors / np.linalg.norm(vectors, axis=1).max()
         rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1)))
         self.lines = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, LINES))
         projected = np.column_stack([scaled, rest]) @ self.lines
-        self.order = np.argsort(projected, axis=0).T.astype(np.int32)
+        self.order = np.argsort(projected, axis=0).T.copy()
         self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
         self.scale = np.linalg.norm(vectors, axis=1).max()
-
-    def nearest(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows compared with the query, ``count`` or more of them the nearest
-        found, and their inner products."""
+        self.count = min(count, len(vectors))
+        # windows open at the radius that holds enough neighbours for most rows
+        probes = scaled[:: max(1, len(scaled) // PROBES)]
+        probes = probes / np.linalg.norm(probes, axis=1)[:, None]
+        best = -np.partition(-(probes @ scaled.T), self.count - 1, axis=1)[:, self.count - 1]
+        self.first_radius = float(np.sqrt(np.maximum(1e-3, 2 - 2 * np.median(best))))
+
+    def nearest(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows compared with the query, among them the nearest, and their inner
+        products."""
         length = np.linalg.norm(query)
         centre = query / length @ self.lines[:-1]
         hits = np.zeros(len(self.vectors), np.int64)
         score = np.full(len(self.vectors), -np.inf)
         low = high = np.array([np.searchsorted(line, at) for line, at in zip(self.sorted, centre)])
-        radius = FIRST_RADIUS
+        radius = self.first_radius
         while True:
             wider = [np.searchsorted(line, (at - radius, at + radius)) for line, at in zip(self.sorted, centre)]
             left, right = np.array(wider).T
@@ -70,7 +76,7 @@ class SortedProjections:
             found = np.flatnonzero((hits >= (THRESHOLD if radius < 2 else 0)) & (score == -np.inf))
             score[found] = self.vectors[found] @ query
             within = 2 - 2 * score / (self.scale * length) <= radius**2
-            if within.sum() >= count or radius >= 2:
+            if within.sum() >= self.count or radius >= 2:
                 rows = np.flatnonzero(score > -np.inf)
                 return rows, score[rows]
             radius *= WIDENING
@@ -112,9 +118,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, block_rows:
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         result = []
         if len(rows) and len(asked):
-            ids, block = rows.column("vec_id").to_numpy(), SortedProjections(_matrix(rows))
+            ids, block = rows.column("vec_id").to_numpy(), SortedProjections(_matrix(rows), count + 1)
             for own, query in zip(asked.column("vec_id").to_numpy(), _matrix(asked)):
-                found, score = block.nearest(query, count + 1)
+                found, score = block.nearest(query)
                 other = ids[found] != own
                 found, score = ids[found[other]], score[other]
                 best = np.lexsort((found, -score))[:count]
