@@ -33,6 +33,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [text.split(" ") if "\n" not in text else text.replace("\n", " ").split(" ") for text in texts]
@@ -40,11 +43,33 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = list(set().union(*parts))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts.  Words of letters only go through the tokenizer in
+        one text, whose word ends tell them apart; a full stop or comma after
+        such a word is encoded on its own."""
+        marked = [part for part in parts if part[-1:] in (".", ",") and part[:-1].isalpha()]
+        plain = {part for part in parts if part.isalpha()}.union(part[:-1] for part in marked)
+        words = list(plain.difference(self.known))
+        groups = [words[at : at + 200] for at in range(0, len(words), 200)]
+        single = list(set(parts).difference(plain, marked).union((".", ",")))
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
+                list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(group):
+                single += group
+                continue
+            data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.known.update((word, data[a:b]) for word, a, b in zip(group, bounds, bounds[1:]))
+        for part, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        self.known.update((part, self.known[part[:-1]] + self.known[part[-1]]) for part in marked)
+
+
 @cache
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for each worker process."""

@@ -27,7 +27,7 @@ def odd_texts():
     rng = random.Random(1)
     prose = " ".join(rng.choices(words, k=300))
     return [prose, None, "", " \n", prose, prose + " tail of another kind", "ab " * 900, "é" * 130 + prose[:120],
-            " ".join(rng.choices(words, k=60_000)), "\x00\x01 \U0001f600", prose[400:900] + prose[400:900]]
+            " ".join(rng.choices(words, k=60_000)), "\x00\x01 \U0001f600 \u0130stanbul, \u03a3\u03a3. don't e\u0301t\u00e9. ... a., I'll 's", prose[400:900] + prose[400:900]]
 
 
 @pytest.fixture(scope="module")
