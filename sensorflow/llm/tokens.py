@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorflow.llm.textcodes import slices
 from sensorflow.llm.totals import settled, with_total_before
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordEncoder:
@@ -33,20 +33,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [text.split(" ") if "\n" not in text else text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*parts).difference(self.known))
+        words = set().union(*parts)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set().union(*parts))
+            # words still in use outlive those met once
+            self.known, self.older = {}, self.known
+            new = words
+        kept = new.intersection(self.older)
+        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
+        new = list(new.difference(kept))
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
-
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts.  Words of letters only go through the tokenizer in
         one text, whose word ends tell them apart; a full stop or comma after
