@@ -107,12 +107,18 @@ def trailing_features_by_project(spark: SparkSession, folder: str) -> DataFrame:
         "average_temperature", "average_humidity")
 
 
+def sensor_trailing_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The trailing means keyed by (project, sensor), with the event time and
+    place in arrival order of each reading."""
+    return _trailing_by_arrival(spark, folder, ["project_guid", "sensor_id"], payload=[
+        *ARRIVAL_ORDER, "project_guid", "sensor_id", "id", "timestamp", "event_time"])
+
+
 def trailing_features_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed trailing job keyed by (project, sensor)."""
-    payload = ["msg_partition", "msg_offset", "project_guid", "sensor_id", "id", "timestamp"]
-    return _trailing_by_arrival(spark, folder, ["project_guid", "sensor_id"],
-                                payload=payload).select(
-        *payload, "average_temperature", "average_humidity")
+    return sensor_trailing_features(spark, folder).select(
+        "msg_partition", "msg_offset", "project_guid", "sensor_id", "id", "timestamp",
+        "average_temperature", "average_humidity")
 
 
 def feature_record_messages(spark: SparkSession, folder: str) -> DataFrame:
