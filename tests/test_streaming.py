@@ -3,13 +3,16 @@ restart from their checkpoint with nothing lost or repeated."""
 
 import glob
 import json
+from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sensorflow.plans import batch
 from sensorflow.sources.topics import once_per_message, read_table
 from sensorflow.streaming import jobs
+from tests import models
 
 
 @pytest.fixture(scope="module")
@@ -81,16 +84,18 @@ def test_hopping_stream_windows_match_backfill(spark, sf001, dumps, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     jobs.hopping_features_stream(spark, str(src), sink, ckpt, schema=schema,
                                  keys=("project_guid",)).awaitTermination()
-    got = read_sink(spark, sink).collect()
-    backfill = {(r.project_guid, r.window_start.isoformat()): r
-                for r in batch.hopping_backfill_by_project(spark, sf001).collect()}
-    assert got
-    for r in got:
-        feats = json.loads(r.value)["features"]
-        ws = r.window_start.replace("Z", "+00:00")
-        b = backfill[(r.project_guid, __import__("datetime").datetime.fromisoformat(ws)
-                      .replace(tzinfo=None).isoformat())]
-        assert abs(feats["average_temperature"] - b.average_temperature) < 1e-9
+    got = read_sink(spark, sink)
+    assert got.columns == ["value"]
+
+    def window(record, averages):
+        return (*[models.text(record.get(name)) for name in ("project_guid", "id", "timestamp")],
+                *[round(averages[name], 9) for name in ("average_temperature", "average_humidity")])
+
+    records = [json.loads(r.value) for r in got.collect()]
+    backfill = Counter(window(r, r) for r in map(
+        Row.asDict, batch.hopping_backfill_by_project(spark, sf001).collect()))
+    assert records and Counter(window(r, r["features"]) for r in records) <= backfill
+    assert any("sensor_id" in r for r in records) and not any("doubles" in r for r in records)
 
 
 def test_relay_stream_copies_each_record_once(spark, sf001, tmp_path):
@@ -123,13 +128,27 @@ def test_feature_monitor_keeps_latest_per_project(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     msgs.repartition(2).write.parquet(src)
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    jobs.feature_monitor_stream(spark, src, table, ckpt, schema=msgs.schema,
-                                source_options={"maxFilesPerTrigger": "1"}).awaitTermination()
+    for query in jobs.feature_monitor_stream(spark, src, table, ckpt, schema=msgs.schema,
+                                             source_options={"maxFilesPerTrigger": "1"}):
+        query.awaitTermination()
     versions = sorted(glob.glob(f"{table}/version=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
-    latest = {r.project_guid: r.records for r in spark.read.parquet(versions[-1]).collect()}
-    expected = {r.project_guid: r.records
-                for r in batch.latest_features_by_project(spark, sf001).collect()}
-    assert latest == expected
+    assert len(versions) > 1
+    expected = batch.latest_features_by_project(spark, sf001)
+    latest = spark.read.parquet(versions[-1]).select(expected.columns)
+    assert sorted(latest.collect(), key=str) == sorted(expected.collect(), key=str)
+    rejected = read_sink(spark, f"{table}_rejected").count()
+    assert rejected + batch.feature_readback(spark, sf001).count() == msgs.count()
+
+
+def test_records_go_to_a_topic_when_asked(spark, dumps, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(jobs, "_start", lambda df, sink, checkpoint, **options: started.append((sink, options)))
+    options = jobs.kafka_sink_options("broker:9092", "sensor.features")
+    every = {"processingTime": "10 seconds"}
+    jobs.trailing_features_stream(spark, str(dumps[0]), "out", str(tmp_path), schema=dumps[2],
+                                  publish=options, trigger=every)
+    assert started == [("out", {"fmt": "kafka", "sink_options": options, "trigger": every}),
+                       ("out_rejected", {"trigger": every})]
 
 
 def test_saved_fault_model_scores_stream(spark, sf001, tmp_path):
