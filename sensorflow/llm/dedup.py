@@ -5,6 +5,10 @@ its occurrence.  A sketch is the three least labelled shingles under a random
 order, kept in the order of the text, so it is sensitive to rearrangement as
 well as to edits.  Documents with a sketch in common are aligned; those that
 agree well enough are linked, and linked documents form groups.
+
+Aligning every pair of a large family of copies would cost the square of its
+size.  So likely originals are aligned with their buckets first, and afterwards
+only documents that are still in different groups.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ from sensorflow.llm.totals import settled
 WORDS = 5
 SKETCHES = 16
 LEAST = 3
+BLOCK = 1_000_000
+"""Shingles that one task compares with each other."""
+LIGHTEST = 250
+"""Shingles that a shorter document counts for in a block."""
 
 
 def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +101,8 @@ def aligned_similarity(left: np.ndarray, right: np.ndarray, similarity: float) -
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (equal for equal sequences of words) and
-    ``sketches`` of documents that have words."""
+    """``doc_id``, ``content`` (equal for equal sequences of words), ``weight``
+    in a block and ``sketches`` of documents that have words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,31 +118,129 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 content = np.add.reduceat(mix(hashed ^ mix(place + np.uint64(1))), heads)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(some + start)), pa.array(content.view(np.int64)),
+                     pa.array(np.maximum(np.diff(bounds)[some], LIGHTEST)),
                      pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * SKETCHES,
-                                              found.ravel().view(np.int64))], ["doc_id", "content", "sketches"])
-
-    return docs.mapInArrow(sketch, "doc_id long, content long, sketches array<long>")
+                                              found.ravel().view(np.int64))], ["doc_id", "content", "weight", "sketches"])
 
+    return docs.mapInArrow(sketch, "doc_id long, content long, weight long, sketches array<long>")
 
-def _candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs ``left``, ``right`` to compare, each once.
 
-    Within a bucket of equal sketches, every document is paired with two
-    others at most: the one with the least id, and the one that shares most
-    sketches with the corpus, which is the likely original of many copies.
-    """
-    rows = sketched.select("doc_id", F.explode("sketches").alias("sketch"))
+def _buckets(sketched: DataFrame) -> DataFrame:
+    """``sketch``, ``doc_id`` and ``weight`` of documents that share a sketch,
+    with two centres of the bucket: ``least``, the least id, and ``most``, the
+    document that shares most sketches with the corpus, which is the likely
+    original of many copies."""
+    rows = sketched.select("doc_id", "weight", F.explode("sketches").alias("sketch"))
     sizes = rows.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
     rows = settled(rows.join(sizes, "sketch"))
     shared = rows.groupBy("doc_id").agg(F.sum("size").alias("shared"))
     centres = (rows.join(shared, "doc_id").groupBy("sketch")
                .agg(F.min("doc_id").alias("least"), F.max_by("doc_id", F.struct("shared", -F.col("doc_id"))).alias("most")))
-    return (rows.join(centres, "sketch")
-            .select("doc_id", F.explode(F.array_distinct(F.array("least", "most"))).alias("other"))
+    return settled(rows.drop("size").join(centres, "sketch"))
+
+
+def _centre_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``left``, ``right`` of every document and the centres of its
+    buckets, each once."""
+    return (buckets.select("doc_id", F.explode(F.array_distinct(F.array("least", "most"))).alias("other"))
             .where(F.col("doc_id") != F.col("other"))
             .select(F.least("doc_id", "other").alias("left"), F.greatest("doc_id", "other").alias("right")).distinct())
 
 
+def _open_blocks(buckets: DataFrame, groups: DataFrame, block: int, crossed: bool) -> DataFrame:
+    """``sketch``, ``task``, ``doc_id`` and ``group`` of documents that may still
+    have links between groups.
+
+    Centres are left out, as they were compared with their whole bucket.
+    Buckets heavier than ``block`` are dealt over several tasks at random, so
+    that most links are found while each document goes to one task.  With
+    ``crossed``, every two documents of such a bucket that are in different
+    groups meet in some task.
+    """
+    members = (buckets.where("doc_id != least and doc_id != most").join(groups, "doc_id", "left")
+               .select("sketch", "doc_id", "weight", F.coalesce("group", "doc_id").alias("group")))
+    mixed = (members.groupBy("sketch")
+             .agg(F.ceil(F.sum("weight") / block).alias("parts"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("sketch", "parts"))
+    members = members.join(mixed, "sketch")
+    if not crossed:
+        task = F.pmod(F.xxhash64("sketch", "doc_id"), "parts")
+        return settled(members.select("sketch", task.alias("task"), "doc_id", "group"))
+    members = members.where("parts > 1")
+    # large groups have parts of their own, which need not meet each other
+    own = members.groupBy("sketch", "group").agg(F.ceil(F.sum("weight") / block).alias("own"))
+    large = F.col("own") > 1
+    members = settled(members.join(own, ["sketch", "group"]).select(
+        "sketch", "doc_id", "group", F.when(large, F.col("group")).alias("only"),
+        F.when(large, F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "own")))
+        .otherwise(F.pmod(F.xxhash64("group"), "parts")).alias("part")))
+    parts = members.select("sketch", "part", "only").distinct()
+    tasks = (parts.join(parts.toDF("sketch", "other", "other_only"), "sketch")
+             .where((F.col("part") <= F.col("other")) & ~F.coalesce(F.col("only") == F.col("other_only"), F.lit(False)))
+             .select("sketch", F.xxhash64("part", "other").alias("task"),
+                     F.explode(F.array_distinct(F.array("part", "other"))).alias("part")))
+    return members.join(tasks, ["sketch", "part"]).select("sketch", "task", "doc_id", "group")
+
+
+def joining_pairs(hashed: np.ndarray, bounds: np.ndarray, groups: np.ndarray, bucket: np.uint64,
+                  similarity: float) -> list[tuple[int, int]]:
+    """Links that join the groups of texts which share the sketch ``bucket``.
+
+    Every two texts are compared unless links join their groups already.
+    Pairs with an earlier sketch in common are left to that bucket.
+    """
+    marks = sketches(hashed, bounds)
+    inside = marks == bucket
+    earlier = marks[:, : int(inside.any(0).argmax())]
+    inside = inside.any(1)
+    sizes = np.diff(bounds)
+    codes = np.unique(hashed, return_inverse=True)[1]
+    marked = np.zeros(len(hashed), bool)
+    group = np.unique(groups, return_inverse=True)[1]
+    largest = np.bincount(group).argmax()
+    links = []
+    for left in np.flatnonzero(inside):
+        # what the largest group lacks is found from the other side
+        if group[left] == largest:
+            continue
+        own = slice(bounds[left], bounds[left + 1])
+        marked[codes[own]] = True
+        shared = np.add.reduceat(marked[codes], bounds[:-1], dtype=np.int64)
+        marked[codes[own]] = False
+        near = shared * (1 + similarity) >= similarity * (sizes + sizes[left]) - 1e-6
+        near &= inside & (group != group[left]) & ~(earlier == earlier[left]).any(1)
+        for right in np.flatnonzero(near):
+            if group[left] == largest:
+                break
+            if group[right] != group[left] and aligned_similarity(
+                    hashed[own], hashed[bounds[right] : bounds[right + 1]], similarity) >= similarity:
+                links.append((left, right))
+                if group[right] == largest:
+                    group[group == group[left]] = largest
+                else:
+                    group[group == group[right]] = group[left]
+    return links
+
+
+def _joining_links(blocks: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """``left``, ``right`` of links between groups, found task by task."""
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        texts = rows.column("text").to_pylist()
+        parts = [labelled_shingles(texts[start:stop]) for start, stop in slices(texts)]
+        hashed = np.concatenate([part for part, _ in parts])
+        counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        some = np.flatnonzero(counts)
+        ids, groups = (rows.column(name).to_numpy()[some] for name in ("doc_id", "group"))
+        bucket = np.int64(key[0].as_py()).view(np.uint64)
+        links = joining_pairs(hashed, np.append(0, np.cumsum(counts[some])), groups, bucket, similarity)
+        pairs = np.sort(ids[np.array(links, np.int64).reshape(-1, 2)], axis=1)
+        return pa.table({"left": pairs[:, 0], "right": pairs[:, 1]})
+
+    return (blocks.join(docs.select("doc_id", "text"), "doc_id").groupBy("sketch", "task")
+            .applyInArrow(compare, "left long, right long"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose texts align well enough."""
 
@@ -181,7 +287,7 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK) -> DataFrame:
     """``doc_id`` and ``group`` of every document, the least id of its group.
 
     Words are runs of letters and digits in any case.  Two documents are
@@ -189,15 +295,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     least ``similarity`` of all; equal sequences of words always are.  Texts of
     fewer than five words have one shingle.  Documents without words are
     groups of their own.  Repeated rows keep their number; a null id has a
-    null group.
+    null group.  ``block`` bounds the shingles that a task compares; it does not
+    change the groups.
     """
     texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
              .select("doc_id", F.lower("text").alias("text")))
     sketched = settled(_sketched(texts).dropDuplicates(["doc_id", "content"]))
-    equal = sketched.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("sketches").alias("sketches"))
+    equal = sketched.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("weight").alias("weight"),
+                                             F.first("sketches").alias("sketches"))
     copies = (sketched.join(equal.select("content", "first"), "content").where("first < doc_id")
               .select(F.col("first").alias("left"), F.col("doc_id").alias("right")))
-    pairs = _candidates(equal.select(F.col("first").alias("doc_id"), "sketches"))
-    groups = connected(copies.unionAll(_verified(pairs, texts, similarity)).distinct())
+    buckets = _buckets(equal.select(F.col("first").alias("doc_id"), "weight", "sketches"))
+    groups = connected(copies.unionAll(_verified(_centre_pairs(buckets), texts, similarity)).distinct())
+    for crossed in (False, True):
+        blocks = _open_blocks(buckets, groups, block, crossed)
+        if blocks.isEmpty():
+            break
+        links = _joining_links(blocks, texts, similarity)
+        groups = connected(groups.select(F.col("group").alias("left"), F.col("doc_id").alias("right")).unionAll(links).distinct())
     return (docs.select("doc_id").join(groups, "doc_id", "left")
             .select("doc_id", F.coalesce("group", "doc_id").alias("group")))

@@ -158,6 +158,22 @@ def test_near_duplicates(spark, odd_documents, nothing):
     assert dedup.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [dedup.BLOCK, 20_000])
+def test_near_duplicates_of_a_large_family(spark, block):
+    """Copies with edits of their own, without their original."""
+    rng = random.Random(11)
+    original = [f"v{rng.randrange(5000)}" for _ in range(300)]
+    texts = []
+    for copy in range(600):
+        words = list(original)
+        for at in rng.sample(range(300), 4):
+            words[at] = f"c{copy}e{at}"
+        texts.append(" ".join(words))
+    texts += [" ".join(f"u{rng.randrange(5000)}" for _ in range(300)) for _ in range(5)]
+    groups = {row.doc_id: row.group for row in dedup.near_duplicates(documents(spark, texts), block=block).collect()}
+    assert groups == {k: 0 if k < 600 else k for k in range(605)}
+
+
 def test_benchmark_leaks(spark, odd_documents, nothing):
     rng = random.Random(2)
     items = [" ".join(f"q{rng.randrange(900)}" for _ in range(rng.randrange(12, 50))) for _ in range(30)]
