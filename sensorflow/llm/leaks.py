@@ -1,9 +1,9 @@
 """Find benchmark items in documents, also where some words differ.
 
-A random walk turns a window of words into a longer string, in such a way
-that windows of small edit distance mostly agree place by place.  Hashing a
-few sampled places, many times over, finds windows that may hold an item.
-Each one is then compared with the item by edit distance.
+An item that may have ``k`` edits is cut into ``k + 1`` pieces.  Each edit
+changes one piece at most, so a text that holds the item holds one of its
+pieces unchanged.  Where it does, and where enough short runs of words occur in
+items at all, the text around is compared with the item by edit distance.
 """
 
 from __future__ import annotations
@@ -20,79 +20,54 @@ from pyspark.sql import functions as F
 from sensorflow.llm.textcodes import TextCodes, mix, slices, spread
 
 SHORTEST_ITEM = 5
-WALKS = 3
-SAMPLES = 12
-PLACES = 3
-REACH = 0.6
-"""Share of a walk that is sampled: half of its steps move on, so the last third
-mostly lies behind the window."""
 RUN_BITS = 22
 ITEMS_TEXT = 20_000_000
 """Characters of items that one pass over the documents looks for."""
+CELLS = 1_000_000
+"""Words of text that are compared with items at a time."""
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
-    """Random-walk strings of windows, three symbols for each of their words.
+def least_edits(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair, the least edits from the item to any part of the text, and
+    the first word at which such a part begins.
 
-    The walk writes the word under the pointer, and the word itself and the
-    step decide whether the pointer moves on.  After an edit, two walks drift
-    until they meet again, so they differ in few places.
+    Both are read backwards, so that the last row of costs has one entry for
+    each beginning.
     """
-    steps = math.ceil(3 * int(lengths.max()) * REACH)
-    seeds = np.random.default_rng(walk).integers(1, 2**63, steps, np.uint64)
-    written = np.zeros((steps, len(starts)), np.uint64)
-    at = np.zeros(len(starts), np.int64)
-    for step in range(steps):
-        symbol = np.where(at < lengths, words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
-        written[step] = symbol
-        at += (((symbol ^ seeds[step]) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)).astype(np.int64)
-    return written
-
-
-def _keys(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each window, one hash per sample of places, of its length too."""
-    keys = []
-    for walk in range(WALKS):
-        written = _walk(words, starts, lengths, walk)
-        chosen = np.random.default_rng(100 + walk).random((SAMPLES, PLACES)) * REACH
-        for sample, places in enumerate(chosen):
-            key = lengths.astype(np.uint64) * np.uint64(1000) + np.uint64(walk * SAMPLES + sample)
-            for place in places:
-                key = mix(key) + written[(place * 3 * lengths).astype(np.int64), np.arange(len(starts))]
-            keys.append(mix(key))
-    return np.array(keys)
-
-
-def edit_distance(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
-    """For each pair, the least edits from the item to a beginning of the text."""
-    width, height = max(map(len, texts)), max(map(len, items))
-    text = np.zeros((len(texts), width), np.uint64)
-    item = np.ones((len(items), height), np.uint64)
+    sizes, widths = (np.array([len(words) for words in side]) for side in (items, texts))
+    text = np.zeros((len(texts), widths.max()), np.uint64)
+    item = np.zeros((len(items), sizes.max()), np.uint64)
     for row, (a, b) in enumerate(zip(items, texts)):
-        item[row, : len(a)], text[row, : len(b)] = a, b
-    sizes = np.array([len(a) for a in items])
-    along = np.arange(width + 1)
-    costs = np.tile(along, (len(items), 1))
-    least = np.zeros(len(items), np.int64)
-    for step in range(height):
+        item[row, : len(a)], text[row, : len(b)] = a[::-1], b[::-1]
+    along = np.arange(text.shape[1] + 1, dtype=np.int32)
+    costs = np.zeros((len(items), len(along)), np.int32)
+    least, begin = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
+    for step in range(item.shape[1]):
         change = costs[:, :-1] + (text != item[:, step : step + 1])
         fresh = costs + 1
         fresh[:, 1:] = np.minimum(fresh[:, 1:], change)
         costs = np.minimum.accumulate(fresh - along, axis=1) + along
-        done = sizes == step + 1
-        least[done] = costs[done].min(1)
-    return least
+        done = np.flatnonzero(sizes == step + 1)
+        if len(done):
+            last = np.where(along <= widths[done, None], costs[done], np.iinfo(np.int32).max)
+            least[done] = last.min(1)
+            begin[done] = widths[done] - (len(along) - 1 - last[:, ::-1].argmin(1))
+    return least, begin
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Items by sampled hash, and what a window must hold to match any."""
+    """Items by their pieces, and what a window must hold to match any.
+
+    ``pieces`` has, for each length of pieces, their sorted hashes, items and
+    places in the items.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
     edits: np.ndarray
-    keys: np.ndarray
-    owners: np.ndarray
+    sizes: np.ndarray
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     runs: dict[int, np.ndarray]
 
     @classmethod
@@ -104,14 +79,20 @@ class ItemIndex:
         if not len(usable):
             return None
         lengths = np.diff(bounds)[usable]
-        keys = _keys(words, bounds[usable], lengths)
-        order = np.argsort(keys, axis=None)
+        edits = np.floor((1 - similarity) * lengths + 1e-9).astype(np.int64)
+        pieces = {}
+        for size in np.unique(lengths // (edits + 1)).tolist():
+            own = np.flatnonzero(lengths // (edits + 1) == size)
+            owners = np.repeat(own, edits[own] + 1)
+            places = spread(edits[own] + 1) * size
+            keys = _hashed(words, size)[bounds[usable][owners] + places]
+            order = np.argsort(keys)
+            pieces[size] = keys[order], owners[order], places[order]
         runs = {size: np.zeros(2**RUN_BITS, bool) for size in (2, 3)}
         for size, known in runs.items():
             known[_runs(words, size)] = True
         return cls(np.array(ids)[usable], [words[bounds[i] : bounds[i + 1]] for i in usable],
-                   np.floor((1 - similarity) * lengths + 1e-9).astype(np.int64),
-                   keys.ravel()[order], order % len(usable), runs)
+                   edits, lengths, pieces, runs)
 
     def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Matches: text, item, first word and edits, the best for each pair."""
@@ -122,26 +103,51 @@ class ItemIndex:
         nothing = (np.zeros(0, np.int64),) * 4
         if not len(starts):
             return nothing
-        keys = _keys(words, starts, lengths)
-        low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-        count = (high - low).ravel()
-        window = np.repeat(np.tile(np.arange(len(starts)), len(keys)), count)
-        item = self.owners[np.repeat(low.ravel(), count) + spread(count)]
-        pair = np.unique(window * len(self.ids) + item)
-        window, item = pair // len(self.ids), pair % len(self.ids)
-        if not len(window):
-            return nothing
-        text = np.searchsorted(bounds, starts[window], "right") - 1
-        edits = np.concatenate([edit_distance(
-            [self.words[i] for i in item[at : at + 2000]],
-            [words[s : min(s + len(self.words[i]) + self.edits[i], bounds[t + 1])]
-             for s, i, t in zip(starts[window[at : at + 2000]], item[at : at + 2000], text[at : at + 2000])])
-            for at in range(0, len(window), 2000)])
+        text, item, begin, end = self._regions(words, bounds, starts, lengths)
+        edits, first = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
+        at = 0
+        while at < len(text):
+            # items come in order of size, so the last one is the longest
+            some = slice(at, at + max(1, CELLS // int((end - begin)[at : at + 5000].max())))
+            edits[some], first[some] = least_edits(
+                [self.words[i] for i in item[some]], [words[a:b] for a, b in zip(begin[some], end[some])])
+            at = some.stop
+        first += begin
         good = np.flatnonzero(edits <= self.edits[item])
-        good = good[np.lexsort((starts[window[good]], edits[good], item[good], text[good]))]
+        good = good[np.lexsort((first[good], edits[good], item[good], text[good]))]
         same = (text[good][1:] == text[good][:-1]) & (item[good][1:] == item[good][:-1])
         good = good[np.append(True, ~same)[: len(good)]]
-        return text[good], item[good], starts[window[good]] - bounds[text[good]], edits[good]
+        return text[good], item[good], first[good] - bounds[text[good]], edits[good]
+
+    def _regions(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray,
+                 lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item, first word and end of the places to compare: those that
+        hold a piece of the item where one of the given windows allows it."""
+        count = len(words)
+        windows = np.sort(lengths * count + starts)
+        covered = np.bincount(starts, minlength=count + 1) - np.bincount(
+            np.minimum(starts + 2 * lengths, count), minlength=count + 1)
+        near = np.flatnonzero(np.cumsum(covered)[:count])
+        found = []
+        for size, (keys, owners, places) in self.pieces.items():
+            hashed = _hashed(words, size)
+            at = near[near < len(hashed)]
+            low, high = np.searchsorted(keys, hashed[at]), np.searchsorted(keys, hashed[at], "right")
+            piece = np.repeat(low, high - low) + spread(high - low)
+            at, item = np.repeat(at, high - low), owners[piece]
+            first, edits = at - places[piece], self.edits[item]
+            base = self.sizes[item] * count
+            window = np.searchsorted(windows, base + np.maximum(first - edits, 0))
+            fits = windows[np.minimum(window, len(windows) - 1)] <= base + np.minimum(first + edits, count - 1)
+            fits &= window < len(windows)
+            text = np.searchsorted(bounds, at[fits], "right") - 1
+            # neighbouring places of an item are compared together
+            tile = first[fits] // (self.sizes[item[fits]] // 2 + 1)
+            found.append(np.stack([self.sizes[item[fits]], item[fits], text, tile]))
+        size, item, text, tile = np.unique(np.concatenate(found, axis=1), axis=1)
+        step, edits = size // 2 + 1, self.edits[item]
+        begin = np.maximum(tile * step - edits, bounds[text])
+        return text, item, begin, np.minimum(tile * step + step + size + 2 * edits, bounds[text + 1])
 
     def _windows(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item-sized windows that can match at all: an edit breaks two word
@@ -170,13 +176,18 @@ class ItemIndex:
         return np.concatenate(starts), np.concatenate(lengths)
 
 
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
+def _hashed(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each ``size`` neighbouring words."""
     count = max(0, len(words) - size + 1)
     hashed = np.zeros(count, np.uint64)
     for step in range(size):
         hashed = mix(hashed + words[step : step + count])
-    return (hashed >> np.uint64(64 - RUN_BITS)).astype(np.int64)
+    return hashed
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Shorter hash of each ``size`` neighbouring words."""
+    return (_hashed(words, size) >> np.uint64(64 - RUN_BITS)).astype(np.int64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -190,6 +190,23 @@ def test_benchmark_leaks(spark, odd_documents, nothing):
     assert leaks.find_leaks(odd_documents, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [20, 60, 200, 400])
+def test_benchmark_leaks_with_all_allowed_edits(size):
+    rng = random.Random(size)
+    items = [[f"q{rng.randrange(900)}" for _ in range(size)] for _ in range(40)]
+    texts = []
+    for item in items:
+        words = [[word] for word in item]
+        for at in rng.sample(range(size), size // 5):
+            words[at] = rng.choice([["other"], [], ["more", item[at]]])
+        around = [f"x{rng.randrange(900)}" for _ in range(80)]
+        texts.append(" ".join(around + sum(words, []) + around))
+    index = leaks.ItemIndex.of(list(range(40)), [" ".join(item) for item in items], 0.8)
+    text, item, first, edits = index.find(texts)
+    assert list(text) == list(item) == list(range(40))
+    assert (abs(first - 80) <= size // 5).all() and (edits <= size // 5).all()
+
+
 def test_vector_search_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 24))
