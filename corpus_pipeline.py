@@ -23,6 +23,16 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 2
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row's own: ids may be null or repeat.
+
+    The rows are written once, so that later steps see the same numbers.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that a model trained on the folder's labels finds clean."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -31,14 +41,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    return docs.join(dedup.near_duplicates(docs).where("group < doc_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each group of near duplicates, the one with the
+    least id; null comes last."""
+    rows = numbered(spark, docs)
+    groups = dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = (groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row").groupBy("group")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first")))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.join(leaks.find_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    found = leaks.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
