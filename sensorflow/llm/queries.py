@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import dedup, leaks, mixing, neighbours, passages, quality, tokens, toxicity
+from sensorflow.llm import (audit, clusters, dedup, leaks, lines, mixing, neighbours, passages, quality, tokens,
+                            toxicity)
 from sensorflow.llm.training import labelled_texts
 from sensorflow.session import make_importable, scratch_path
 
@@ -99,3 +100,18 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are still worth keeping without the lines that are no prose."""
+    return lines.clean_lines(_table(spark, folder, "documents")).drop("text")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return audit.audit(audit.failure_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with distances in whole numbers."""
+    return clusters.cluster(_table(spark, folder, "embeddings"))
