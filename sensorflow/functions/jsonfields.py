@@ -12,26 +12,23 @@ from pyspark.sql import functions as F
 
 # JSON scalar type names reported by schema_of_variant for numbers.
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-# White space JSON allows around a value; an object body starts with { and
-# ends with } (Spark's parser would otherwise accept text after the object).
+# White space JSON allows before the brace that opens an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
-_OBJECT_END = r"\}[ \t\n\r]*$"
+_END = "end of body"
 
 
 def parse_json_object(text: Column) -> Column:
-    """Variant of a body that is a JSON object, else null.
+    """Variant of a body that is one JSON object and nothing else, else null.
 
     A repeated key keeps its last value when the session allows duplicate
     keys (see :func:`sensorflow.session.configure_json`), as JSON readers
     conventionally do.
     """
-    shaped = F.regexp_like(text, F.lit(_OBJECT_START)) & F.regexp_like(text, F.lit(_OBJECT_END))
-    # the parser stops after the first object: where another may follow, the
-    # body must also be the only element of a list
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    more = F.regexp_like(text, F.lit(r"(?s)\}.*\{"))
-    return F.when(shaped & F.when(more, alone).otherwise(True), F.try_parse_json(text))
+    # the parser stops after the first value, whatever follows; in a list that
+    # goes on after the body, anything between the two shows
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == _END
+    return F.when(F.regexp_like(text, F.lit(_OBJECT_START)) & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_kind(doc: Column, path: str) -> Column:

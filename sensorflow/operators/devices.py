@@ -27,16 +27,16 @@ ENRICH_REASONS = ["not_json", "doubles_missing", "doubles_not_text",
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 # SQL body of the project's feature extractor: the total of the measurement
-# values in a ``doubles`` JSON text (0 for an empty object).
-TOTAL_EXTRACTOR_SQL = """CAST(aggregate(
-  map_values(try_variant_get(try_parse_json(doubles), '$', 'map<string,variant>')),
-  named_struct('fine', CAST(0 AS DECIMAL(38,14)), 'vast', CAST(0 AS DOUBLE)),
-  (acc, x) -> named_struct(
-    'fine', CAST(acc.fine + CAST(IF(abs(try_variant_get(x, '$', 'double')) < 1e17,
-                                    try_variant_get(x, '$', 'double'), 0D) AS DECIMAL(38,14)) AS DECIMAL(38,14)),
-    'vast', acc.vast + IF(abs(try_variant_get(x, '$', 'double')) < 1e17,
-                          0D, try_variant_get(x, '$', 'double'))),
-  acc -> CAST(acc.fine AS DOUBLE) + acc.vast) AS DOUBLE)"""
+# values in a ``doubles`` JSON text (0 for an empty object).  The rounding
+# errors of the additions are added up as well.
+TOTAL_EXTRACTOR_SQL = """aggregate(
+  map_values(try_variant_get(try_parse_json(doubles), '$', 'map<string,double>')),
+  named_struct('sum', 0D, 'error', 0D),
+  (total, x) -> named_struct(
+    'sum', total.sum + x,
+    'error', total.error + (total.sum - ((total.sum + x) - ((total.sum + x) - total.sum)))
+             + (x - ((total.sum + x) - total.sum))),
+  total -> total.sum + total.error)"""
 
 
 def device_table(messages: DataFrame) -> DataFrame:
@@ -57,28 +57,38 @@ def table_copy(messages: DataFrame) -> DataFrame:
 
 
 def enrichment_reason(messages: DataFrame) -> DataFrame:
-    """Device messages with ``reason`` (null when the enrichment accepts)."""
-    doc = parse_json_object(F.col("value"))
-    kind = json_kind(F.col("__doc"), "$.doubles")
-    inner = parse_json_object(F.try_variant_get(F.col("__doc"), "$.doubles", "string"))
+    """Device messages with the declared columns and ``reason`` (null when the
+    enrichment accepts), from one parse of the body and one of ``doubles``."""
+    doc = F.col("__doc")
+    kind = json_kind(doc, "$.doubles")
+    inner = parse_json_object(F.try_variant_get(doc, "$.doubles", "string"))
     all_numbers = F.forall(
         F.map_values(F.try_variant_get(F.col("__inner"), "$", "map<string,variant>")),
         lambda x: F.coalesce(F.regexp_like(F.schema_of_variant(x), F.lit(_NUMBER_KIND)),
                              F.lit(False)))
-    reason = (F.when(F.col("__doc").isNull(), F.lit("not_json"))
+    reason = (F.when(doc.isNull(), F.lit("not_json"))
               .when(kind.isNull() | (kind == "VOID"), F.lit("doubles_missing"))
               .when(kind != "STRING", F.lit("doubles_not_text"))
               .when(F.col("__inner").isNull(), F.lit("doubles_bad_text"))
               .when(~all_numbers, F.lit("doubles_not_numeric")))
-    return (messages.withColumn("__doc", doc).withColumn("__inner", inner)
+    return (messages.withColumn("__doc", parse_json_object(F.col("value")))
+            .select("*", inner.alias("__inner"), *[json_text(doc, f"$.{c}").alias(c) for c in DECLARED_COLUMNS])
             .withColumn("reason", reason).drop("__doc", "__inner"))
 
 
 def enrichment_rejects(messages: DataFrame) -> DataFrame:
     """Device messages the enrichment cannot use, each once, with a reason."""
-    rejected = enrichment_reason(messages).filter(F.col("reason").isNotNull())
-    return once_per_message(rejected.select(
-        "topic", "msg_partition", "msg_offset", "reason", "value")).drop("topic")
+    checked = enrichment_reason(messages).select("topic", "msg_partition", "msg_offset", "reason", "value")
+    return once_per_message(checked).filter(F.col("reason").isNotNull()).drop("topic")
+
+
+def accepted_records(messages: DataFrame) -> DataFrame:
+    """Device messages the enrichment accepts, each once, as declared columns.
+
+    The filter comes after the deduplication, which keeps it from being pushed
+    below the parse and repeating it."""
+    checked = enrichment_reason(messages).select("topic", "msg_partition", "msg_offset", "reason", *DECLARED_COLUMNS)
+    return once_per_message(checked).filter(F.col("reason").isNull()).drop("topic", "reason")
 
 
 def register_extractor(spark: SparkSession, name: str = "extract_features",
@@ -115,10 +125,7 @@ def sql_enrichment(messages: DataFrame, view: str = "device_records_table",
     keep the identifying columns and add the extractor's ``total``."""
     spark = messages.sparkSession
     name = extractor or register_extractor(spark)
-    accepted = enrichment_reason(messages).filter(F.col("reason").isNull())
-    table = once_per_message(device_table(accepted).select(
-        "topic", "msg_partition", "msg_offset", *DECLARED_COLUMNS)).drop("topic")
-    table.createOrReplaceTempView(view)
+    accepted_records(messages).createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT msg_partition, msg_offset, projectGuid, sensorId, timestamp, "
         f"{name}(doubles) AS total FROM {view}")
@@ -157,10 +164,7 @@ def extract_device_features(messages: DataFrame, view: str = "device_feature_inp
     computed in SQL through the registered function."""
     spark = messages.sparkSession
     name = register_device_features(spark)
-    accepted = enrichment_reason(messages).filter(F.col("reason").isNull())
-    table = once_per_message(device_table(accepted).select(
-        "topic", "msg_partition", "msg_offset", *DECLARED_COLUMNS)).drop("topic")
-    table.createOrReplaceTempView(view)
+    accepted_records(messages).createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT msg_partition, msg_offset, projectGuid, sensorId, timestamp, "
         f"{name}(doubles, strings, integers) AS features FROM {view}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.eventtime import epoch_day, parse_event_time
 from sensorflow.functions.jsonfields import parse_json_object
 from sensorflow.functions.rounding import round_half_even_exact
+from sensorflow.operators.arrival import arrival_trailing_mean
 from sensorflow.operators.decode import (READING_COLUMNS, accepted_readings,
                                          quality_by_project_day,
                                          rejected_messages)
@@ -27,8 +28,7 @@ from sensorflow.operators.fleet import clock_skew, reporting_gaps
 from sensorflow.operators.features import latest_by_project
 from sensorflow.operators.proto import decode_payloads, encode_payload
 from sensorflow.operators.records import feature_record, mark_processed
-from sensorflow.operators.trailing import (arrival_trailing_mean,
-                                           range_trailing_mean)
+from sensorflow.operators.trailing import range_trailing_mean
 from sensorflow.operators.windows import (hopping_mean, instant_mean,
                                           late_drops, tumbling_mean)
 from sensorflow.sources.offsets import from_positions, start_positions

@@ -12,7 +12,8 @@ from sensorflow.functions.rounding import round_half_even_exact
 from sensorflow.operators.devices import TOTAL_EXTRACTOR_SQL
 from sensorflow.operators.means import exact_avg
 from sensorflow.operators.proto import decode_payloads
-from sensorflow.operators.trailing import arrival_trailing_mean, range_trailing_mean
+from sensorflow.operators.arrival import arrival_trailing_mean
+from sensorflow.operators.trailing import range_trailing_mean
 
 EXTREMES = [1e-11, 5000000000000.126, 3.4028235e38, 1e28, -1e30]
 
@@ -28,6 +29,25 @@ def test_every_mean_takes_extreme_readings(spark, value):
     assert {r.sec: r.average_x for r in arrived} == dict(rows)
 
 
+def test_frames_are_exact_however_they_are_cut(spark):
+    """Steps of 0.005, tiny and vast readings, with frames over many chunks."""
+    values = [round(0.005 * (k * 7919 % 9000), 3) for k in range(700)] + [1e-15, 3.4e38, 1e18, 21.5, 1e30, 1e-15, -7.25] * 40
+    rows = [(k, k * 11 % 13 + k, x) for k, x in enumerate(values)]
+    readings = spark.createDataFrame(rows, "seq long, sec long, x double").withColumn(
+        "event_time", F.timestamp_seconds("sec")).repartition(5)
+    frame, expected = [], {}
+    for seq, sec, x in rows:
+        frame = [(t, y) for t, y in [*frame, (sec, x)] if t >= sec - 30]
+        expected[seq] = math.fsum(y for _, y in frame) / len(frame)
+    for size in (8, 64, 2**19):
+        found = arrival_trailing_mean(readings, [], 30, ["seq"], F.col("seq"), values=("x",), rows_per_chunk=size)
+        assert {r.seq: r.average_x for r in found.collect()} == expected
+    ranged = {r.seq: r.average_x for r in range_trailing_mean(readings, [], 30, ("x",)).collect()}
+    for seq, sec, _ in rows:
+        near = [y for _, t, y in rows if sec - 30 <= t <= sec]
+        assert ranged[seq] == math.fsum(near) / len(near)
+
+
 def test_arrival_means_are_exact_for_two_decimals(spark):
     values = [round(20 + (k * 7919 % 1000) / 100, 2) for k in range(3000)]
     rows = [(k * 7, x) for k, x in enumerate(values)]
@@ -51,10 +71,11 @@ def test_rounding_like_python(spark, value):
 
 
 def test_bodies_hold_one_object(spark):
-    texts = ['{"a": 1}', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": {"b": 1}, "c": {"d": "}{"}}', ' {"a": 1}\n']
+    texts = ['{"a": 1}', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": {"b": 1}, "c": {"d": "}{"}}', ' {"a": 1}\n',
+             '{"a": 1}}', '{"a": 1} x}', '{"a": 1}] {}']
     rows = spark.createDataFrame([(t,) for t in texts], "value string")
     assert [r[0] for r in rows.select(parse_json_object(F.col("value")).isNotNull()).collect()] == [
-        True, False, False, True, True]
+        True, False, False, True, True, False, False, False]
 
 
 def test_event_time_ends_with_its_zone(spark):

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorflow.functions.protowire import WireError, decode_message, encode_message
-from sensorflow.operators.trailing import arrival_trailing_mean, range_trailing_mean
+from sensorflow.operators.arrival import arrival_trailing_mean
+from sensorflow.operators.trailing import range_trailing_mean
 from sensorflow.operators.windows import hopping_members
 
 BASE = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
