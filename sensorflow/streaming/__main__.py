@@ -3,7 +3,8 @@
     python -m sensorflow.streaming trailing --source DIR_OR_BROKERS --sink DIR \\
         --checkpoint DIR [--format kafka --topic sensor.raw] [--keys project_guid]
 
-Jobs: trailing, hopping, relay, mark, monitor.  The checkpoint folder must be
+Jobs: trailing, hopping, relay, mark, monitor, and enrich and copy, whose sink
+is a catalog table.  The checkpoint folder must be
 on shared storage; a restart with the same folder resumes where the job
 stopped.  Jobs on a live topic run until they are stopped; replays of files end
 with the last file unless ``--every`` is given.
@@ -20,7 +21,7 @@ from sensorflow.streaming import jobs
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m sensorflow.streaming")
-    parser.add_argument("job", choices=["trailing", "hopping", "relay", "mark", "monitor"])
+    parser.add_argument("job", choices=["trailing", "hopping", "relay", "mark", "monitor", "enrich", "copy"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--sink", required=True)
     parser.add_argument("--checkpoint", required=True)
@@ -67,6 +68,9 @@ def main(argv: list[str] | None = None) -> None:
                                     available_now=every is None, **common, **once)
     elif args.job == "mark":
         queries = jobs.mark_processed_stream(*place, trigger=trigger, **common, **once, **publish)
+    elif args.job in ("enrich", "copy"):
+        insert = jobs.sql_enrichment_stream if args.job == "enrich" else jobs.table_copy_stream
+        queries = [insert(*place, trigger=trigger, **common)]
     else:
         queries = jobs.feature_monitor_stream(*place, trigger=trigger, **common)
     for q in queries:

@@ -26,5 +26,6 @@ def spark(tmp_path_factory):
     session = build_session("local[4]", conf={
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(checkpoints),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     })
     yield session

@@ -142,7 +142,8 @@ def test_feature_monitor_keeps_latest_per_project(spark, sf001, tmp_path):
 
 def test_records_go_to_a_topic_when_asked(spark, dumps, tmp_path, monkeypatch):
     started = []
-    monkeypatch.setattr(jobs, "_start", lambda df, sink, checkpoint, **options: started.append((sink, options)))
+    monkeypatch.setattr(jobs, "_start", lambda df, sink, checkpoint, compute=None, **options: started.append(
+        (sink, options)))
     options = jobs.kafka_sink_options("broker:9092", "sensor.features")
     every = {"processingTime": "10 seconds"}
     jobs.trailing_features_stream(spark, str(dumps[0]), "out", str(tmp_path), schema=dumps[2],
@@ -160,8 +161,8 @@ def test_saved_fault_model_scores_stream(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     msgs.repartition(2).write.parquet(src)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    jobs.fault_scores_stream(spark, src, model_path, sink, ckpt,
-                             schema=msgs.schema).awaitTermination()
+    for query in jobs.fault_scores_stream(spark, src, model_path, sink, ckpt, schema=msgs.schema):
+        query.awaitTermination()
     streamed = {(r.msg_partition, r.msg_offset): r.fault_score
                 for r in read_sink(spark, sink).collect()}
     assert streamed.keys() == batch_scores.keys()
