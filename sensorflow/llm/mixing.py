@@ -78,17 +78,17 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, passes: float
                     "target", (full * F.col("size") + rest).cast("long").alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, passes: float = 2.0) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, passes: float = 2.0,
+                    key: str = "doc_id") -> DataFrame:
     """The mixed corpus: the columns of ``docs``, one row for each time that the
     mix takes a document.
 
     The document at a source's cut stays whole, so a source may exceed its
     target by less than one document.  Documents that the mix leaves out, and
-    those without words, have no row.  Rows that share an id are taken alike
-    when their texts are equal.
+    those without words, have no row.  ``key`` is a column that tells all rows
+    apart; where ids may be null or repeat, it is another one.
     """
-    plan = mix(docs, weights, share, passes).where(F.col("taken") > 0)
-    times = F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int")
-    copies = (plan.groupBy(F.col("doc_id").alias("taken_id")).agg(F.sequence(F.lit(1), times).alias("copies"))
-              .select("taken_id", F.explode("copies")))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).select(*[docs[c] for c in docs.columns])
+    plan = mix(docs.withColumn("doc_id", F.col(key)), weights, share, passes).where(F.col("taken") > 0)
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    copies = plan.select(F.col("doc_id").alias("_taken"), F.explode(F.sequence(F.lit(1), times)).alias("_copy"))
+    return docs.join(copies, docs[key] == copies["_taken"]).select(*[docs[c] for c in docs.columns])

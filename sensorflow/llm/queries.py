@@ -12,18 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import (audit, clusters, dedup, leaks, lines, mixing, neighbours, passages, quality, tokens,
-                            toxicity)
+                            toxicity, urls)
 from sensorflow.llm.training import labelled_texts
-from sensorflow.session import make_importable, scratch_path
+from sensorflow.llm.urllabels import labelled_urls
+from sensorflow.session import bound_workers, make_importable, scratch_path
 
 QUALITY_SAMPLE = 6_000
 TOXICITY_SAMPLE = 20_000
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 END_OF_TEXT = 2
+URL_RULES = [urls.Rule("org/", "allow"), urls.Rule("example.org/es/", "block"), urls.Rule("example.org/en/1", "block"),
+             urls.Rule("com/fr/", "allow"), urls.Rule("com/de/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     make_importable(spark)
+    bound_workers(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -115,3 +119,9 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every vector, with distances in whole numbers."""
     return clusters.cluster(_table(spark, folder, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules or by its host's name."""
+    labelled = spark.createDataFrame(labelled_urls(), "url string, label int")
+    return urls.judge(_table(spark, folder, "pages"), labelled, URL_RULES)

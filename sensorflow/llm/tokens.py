@@ -8,28 +8,32 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.textcodes import slices
 from sensorflow.llm.totals import settled, with_total_before
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
+SLICE_CHARS = 6_000_000
+STORED = "doc_id long, part int, place long, ids array<int>"
+PUNCTUATION = ".,;:!?*#$%&|-+=()<>/"
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that encode words one by one.
+    """Token ids of texts, for tokenizers that encode words one by one and
+    letters apart from punctuation.
 
-    A tokenizer that drops white space encodes the parts around it on their
-    own, so each distinct part is encoded once and remembered.  Ids are
-    little-endian unsigned 32-bit integers.
+    Arrow splits texts at blanks and finds the distinct parts.  Each distinct
+    part is encoded once and remembered, and the ids of a text are gathered
+    from those of its parts.  Ids are unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
@@ -37,42 +41,81 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [text.split(" ") if "\n" not in text else text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*parts)
-        new = words.difference(self.known)
+        # plain letters in lower case need no normalizing and no search for words
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, CharDelimiterSplit(" ")
+        probe = "Some Words of PLAIN letters"
+        if self._ids(self.plain, [probe.lower()]) != self._ids(self.tokenizer, [probe]):
+            self.plain = None
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; there are no null texts."""
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = parts.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._remember(words)
+        ids = list(map(self.known.__getitem__, words))
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        ids = pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(ids), "<u4")).take(found.indices)
+        first = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(first)), ids.values)
+
+    def _remember(self, words: list[str]) -> None:
+        new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             # words still in use outlive those met once
             self.known, self.older = {}, self.known
             new = words
-        kept = new.intersection(self.older)
-        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        new = list(new.difference(kept))
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        self._learn([word for word in new if word not in self.known])
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts.  Words of letters only go through the tokenizer in
-        one text, whose word ends tell them apart; a full stop or comma after
-        such a word is encoded on its own."""
-        marked = [part for part in parts if part[-1:] in (".", ",") and part[:-1].isalpha()]
-        plain = {part for part in parts if part.isalpha()}.union(part[:-1] for part in marked)
-        words = list(plain.difference(self.known))
-        groups = [words[at : at + 200] for at in range(0, len(words), 200)]
-        single = list(set(parts).difference(plain, marked).union((".", ",")))
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
-                list(map(" ".join, groups)), add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
+        one text, whose word ends tell them apart; punctuation after such a
+        word is encoded on its own."""
+        words, marked, single, lower = set(), [], set(), {}
+        for part in parts:
+            word = part.rstrip(PUNCTUATION)
+            # a letter may turn into a letter and a mark in lower case, and the
+            # newest letters of rare scripts count as punctuation
+            if not word.isalpha() or not word.isascii() and (word[-1] > "\u07ff" or not word.lower().isalpha()):
+                single.add(part)
+                continue
+            if word != part:
+                end = part[len(word):]
+                marked.append((part, word, end))
+                single.add(end)
+            if word in self.known:
+                continue
+            if self.plain and word.isascii():
+                lower[word] = word.lower()
+            else:
+                words.add(word)
+        single.update(self._learn_together(self.plain, list(set(lower.values()))))
+        single.update(self._learn_together(self.tokenizer, list(words)))
+        single = list(single.difference(self.known))
+        self.known.update(zip(single, self._ids(self.tokenizer, single)))
+        self.known.update((word, self.known[same]) for word, same in lower.items())
+        self.known.update((part, self.known[word] + self.known[end]) for part, word, end in marked)
+
+    def _learn_together(self, tokenizer, words: list[str]) -> list[str]:
+        """Encode words of letters, many in one text; returns those of texts in
+        which word ends cannot be told."""
+        left = []
+        groups = [words[at : at + 500] for at in range(0, len(words), 500)]
+        for group, data in zip(groups, self._ids(tokenizer, list(map(" ".join, groups)))):
+            ends = 4 * (np.flatnonzero(self.closes[np.frombuffer(data, "<u4")]) + 1)
             if len(ends) != len(group):
-                single += group
+                left += group
                 continue
-            data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+            bounds = [0, *ends.tolist()]
             self.known.update((word, data[a:b]) for word, a, b in zip(group, bounds, bounds[1:]))
-        for part, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
-        self.known.update((part, self.known[part[:-1]] + self.known[part[-1]]) for part in marked)
+        return left
+
+    @staticmethod
+    def _ids(tokenizer, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in
+                tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
 
 @cache
@@ -81,14 +124,23 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def encoded_slices(texts: pa.Array, tokenizer: str) -> Iterator[tuple[int, pa.ListArray]]:
+    """Ids of all texts, in slices of bounded size, each after its first text."""
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    number = np.cumsum(lengths) // SLICE_CHARS
+    starts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    for start, stop in zip(starts, starts[1:]):
+        if stop > start:
+            yield start, word_encoder(tokenizer).encode(texts.slice(start, stop - start))
+
+
 def token_count(text: Column, tokenizer: str) -> Column:
     """Tokens of a text without special ones; 0 for null."""
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        texts, encoder = texts.tolist(), word_encoder(tokenizer)
-        return pd.Series([len(ids) // 4 for start, stop in slices(texts) for ids in encoder.encode(texts[start:stop])],
-                         dtype="int64")
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        lengths = [ids.value_lengths().to_numpy() for _, ids in encoded_slices(texts, tokenizer)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *lengths]).astype(np.int64))
 
     return count(F.coalesce(text, F.lit("")))
 
@@ -124,28 +176,28 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
     Files and their rows are in ascending ``doc_id`` order.  Integer columns
     are run-length encoded; row indexes and a Bloom filter on ``doc_id`` let a
     reader skip stripes and row groups, and each stripe can be read on its
-    own.  ``part`` numbers the files.  Null texts hold the end id only, null
-    ids come first.
+    own.  ``part`` numbers the files and ``place`` their rows.  Null texts hold
+    the end id only, null ids come first.
     """
-    closing = np.array([end], "<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        place = 0
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, stop in slices(texts):
-                ids = [found + closing for found in encoder.encode(texts[start:stop])]
-                bounds = np.cumsum([0, *map(len, ids)]) // 4
-                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))
-                rest = [batch.column(name).slice(start, stop - start) for name in ("doc_id", "part")]
-                yield pa.RecordBatch.from_arrays([*rest, lists], ["doc_id", "part", "ids"])
+            for start, ids in encoded_slices(batch.column("text"), tokenizer):
+                stops = ids.offsets.to_numpy()[1:]
+                bounds = np.concatenate([[0], stops + np.arange(1, len(ids) + 1)]).astype(np.int32)
+                values = np.insert(ids.values.to_numpy()[: stops[-1]], stops, end).view(np.int32)
+                rest = [batch.column(name).slice(start, len(ids)) for name in ("doc_id", "part")]
+                places = pa.array(np.arange(place, place + len(ids)))
+                place += len(ids)
+                yield pa.RecordBatch.from_arrays([*rest, places, pa.ListArray.from_arrays(bounds, values)],
+                                                 ["doc_id", "part", "place", "ids"])
 
     text = F.coalesce("text", F.lit(""))
     (docs.select("doc_id", text.alias("text"))
      # the hash splits ids that repeat very often
      .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
      .withColumn("part", F.spark_partition_id())
-     .mapInArrow(encode, "doc_id long, part int, ids array<int>")
+     .mapInArrow(encode, STORED)
      .write.format("orc").option("compression", "zstd").option("orc.create.index", "true")
      .option("orc.row.index.stride", "1000").option("orc.bloom.filter.columns", "doc_id").save(path))
 
@@ -164,10 +216,10 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             bounds, data = lists.offsets.to_numpy(), memoryview(lists.values.to_numpy().astype("<i4")).cast("B")
             sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("part"), pa.array(np.diff(bounds).astype(np.int64)),
-                 pa.array(sums, pa.int64())], ["doc_id", "part", "n_tokens", "ids_crc32"])
+                [*(batch.column(name) for name in ("doc_id", "part", "place")), pa.array(np.diff(bounds).astype(np.int64)),
+                 pa.array(sums, pa.int64())], ["doc_id", "part", "place", "n_tokens", "ids_crc32"])
 
-    rows = settled(spark.read.schema("doc_id long, part int, ids array<int>").orc(path)
-                   .mapInArrow(checksums, "doc_id long, part int, n_tokens long, ids_crc32 long"))
-    return with_total_before(rows, "n_tokens", [], "part", ["doc_id", "ids_crc32"], "start").select(
+    rows = settled(spark.read.schema(STORED).orc(path)
+                   .mapInArrow(checksums, "doc_id long, part int, place long, n_tokens long, ids_crc32 long"))
+    return with_total_before(rows, "n_tokens", [], "part", ["place"], "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")

@@ -43,7 +43,7 @@ def path(url: Column) -> Column:
 def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``where`` and ``verdict``;
     null if none does.  A rule fits its host and all subdomains."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<where: string, verdict: string>")
     for rule in sorted(rules, key=lambda rule: len(rule.where)):
         name, slash, rest = rule.where.partition("/")
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(slash + rest)
@@ -64,7 +64,7 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owner), np.concatenate(buckets)
 
 
-def fit(labelled: DataFrame, rows: int = 20_000, epochs: int = 60, rate: float = 0.5) -> tuple[np.ndarray, float]:
+def fit(labelled: DataFrame, rows: int = 20_000, epochs: int = 300, rate: float = 2.0) -> tuple[np.ndarray, float]:
     """Weights and bias from the columns ``url`` and ``label`` (1: block).
 
     At most ``rows`` rows are used, first by hash.  Each class has the same
