@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm import dedup, leaks, mixing, tokens, toxicity
 from sensorflow.llm.training import labelled_texts
-from sensorflow.session import make_importable, scratch_path
+from sensorflow.session import bound_workers, make_importable, scratch_path
 
 TOXIC = 0.3
 LABELLED_ROWS = 20_000
@@ -60,7 +60,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until sources have their weights."""
-    return mixing.mixed_documents(docs, SOURCE_WEIGHTS)
+    return mixing.mixed_documents(numbered(spark, docs), SOURCE_WEIGHTS, key="_row").drop("_row")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -82,6 +82,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents; return the last result."""
     make_importable(spark)
+    bound_workers(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))

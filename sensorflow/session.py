@@ -57,6 +57,18 @@ def make_importable(spark: SparkSession) -> None:
         env["PYTHONPATH"] = os.pathsep.join(paths + [root])
 
 
+def bound_workers(spark: SparkSession) -> None:
+    """Keep the memory of Python workers small while they go through long texts.
+
+    Batches are bounded in bytes, not only in rows, and freed memory goes back
+    to the system instead of staying with workers that later stages reuse.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.sparkContext.environment.update({
+        "ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_ARENA_MAX": "2",
+        "MALLOC_MMAP_THRESHOLD_": str(4 << 20), "MALLOC_TRIM_THRESHOLD_": str(32 << 20)})
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
