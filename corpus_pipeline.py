@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import dedup, leaks, mixing, tokens, toxicity
+from sensorflow.llm.totals import brief_shuffles
 from sensorflow.llm.training import labelled_texts
 from sensorflow.session import bound_workers, make_importable, scratch_path
 
@@ -46,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     least id; null comes last."""
     bound_workers(spark)
     rows = numbered(spark, docs)
-    groups = dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    with brief_shuffles(spark):
+        groups = dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     kept = (groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row").groupBy("group")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first")))
     return rows.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
