@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.jsonfields import (is_json_number, is_json_object,
                                              json_text, parse_json_object)
+from sensorflow.operators.keys import with_computed
 from sensorflow.sources.topics import ARRIVAL_ORDER, once_per_message
 
 FEATURE_NAMES = ("average_temperature", "average_humidity")
@@ -20,8 +21,7 @@ def _number(doc, path):
 def decode_feature_messages(messages: DataFrame) -> DataFrame:
     """Decode feature records; ``decoded`` is false for messages that are
     not objects with an object ``features`` (the quarantine)."""
-    doc = parse_json_object(F.col("value"))
-    return messages.withColumn("__doc", doc).select(
+    return with_computed(messages, __doc=parse_json_object(F.col("value"))).select(
         "topic", "msg_partition", "msg_offset", "msg_time", "value",
         is_json_object(F.col("__doc"), "$.features").alias("decoded"),
         json_text(F.col("__doc"), "$.project_guid").alias("project_guid"),
