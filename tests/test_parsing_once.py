@@ -2,8 +2,10 @@
 hands on are not turned into Python objects."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorflow.operators.decode import check_messages, reading_fields
+from sensorflow.plans.replays import replay
 
 MESSAGE = "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, msg_key string, value string"
 
@@ -21,3 +23,30 @@ def messages(spark, tmp_path):
 
 def test_filtered_readings_parse_each_body_once(messages):
     assert parses(reading_fields(check_messages(messages).where("reason IS NULL"))) == 1
+
+
+def test_replay_reads_the_messages_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    messages = (spark.range(6).select(
+        F.lit("topic").alias("topic"), F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"))
+        .mapInArrow(counted, "topic string, msg_partition int, msg_offset bigint"))
+    seen = []
+
+    class Ended:
+        def awaitTermination(self):
+            pass
+
+    def start(spark, source, schema):
+        seen.append(sorted(row.msg_offset for row in spark.read.schema(schema).parquet(source).collect()))
+        return Ended()
+
+    replay(messages, [F.col("msg_offset") < 2, F.col("msg_offset").between(2, 3), F.col("msg_offset") > 3],
+           f"{tmp_path}/topic", start)
+    assert seen == [[0, 1], [0, 1, 2, 3], [0, 1, 2, 3, 4, 5]]
+    assert reads.value == 6
