@@ -1,9 +1,11 @@
 """Message bodies are parsed once for each row, and texts that an operator only
 hands on are not turned into Python objects."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.operators.arrival import _Chunks
 from sensorflow.operators.decode import check_messages, reading_fields
 from sensorflow.plans.replays import replay
 
@@ -25,6 +27,16 @@ def test_filtered_readings_parse_each_body_once(messages):
     assert parses(reading_fields(check_messages(messages).where("reason IS NULL"))) == 1
 
 
+def test_texts_handed_on_stay_in_arrow():
+    table = pa.table({"key": ["a", "a"], "__t": [0, 5], "__count": pa.array([None, None], pa.int64()),
+                      "temperature": [1.0, 2.0], "body": ["first", "second"]})
+    chunks = _Chunks(table, ["key"], 30, ("body",))
+    assert "body" not in chunks.pdf
+    assert chunks.frames(["body"], ("temperature",)).to_pylist() == [
+        {"body": "first", "readings": 1, "average_temperature": 1.0},
+        {"body": "second", "readings": 2, "average_temperature": 1.5}]
+
+
 def test_replay_reads_the_messages_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
 
