@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.jsonfields import is_json_number, json_kind, parse_json_object
+from sensorflow.operators.keys import with_computed
 
 MEASUREMENTS = ("power_w", "voltage", "vibration")
 FEATURES = MEASUREMENTS + ("log_vibration",)
@@ -33,8 +34,7 @@ def device_features(records: DataFrame) -> DataFrame:
     labels = parse_json_object(F.try_variant_get(F.col("__doc"), "$.labels", "string"))
     cond = F.when(json_kind(F.col("__labels"), "$.condition") == "STRING",
                   F.try_variant_get(F.col("__labels"), "$.condition", "string"))
-    out = (records.withColumn("__doc", doc).withColumn("__inner", inner)
-           .withColumn("__labels", labels))
+    out = with_computed(with_computed(records, __doc=doc), __inner=inner, __labels=labels)
     for m in MEASUREMENTS:
         out = out.withColumn(m, F.when(is_json_number(F.col("__inner"), f"$.{m}"),
                                        F.try_variant_get(F.col("__inner"), f"$.{m}", "double")))
@@ -56,7 +56,12 @@ def fault_pipeline() -> Pipeline:
 
 def train_fault_model(training: DataFrame) -> PipelineModel:
     """Fit the pipeline on rows of :func:`device_features` with a label."""
-    return fault_pipeline().fit(training.filter(F.col("label").isNotNull()))
+    # each stage of the pipeline reads the rows again
+    labelled = training.filter(F.col("label").isNotNull()).select(*FEATURES, "label").persist()
+    try:
+        return fault_pipeline().fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def fault_scores(model: PipelineModel, featured: DataFrame) -> DataFrame:

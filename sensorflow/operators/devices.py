@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.jsonfields import (json_kind, json_text,
                                              parse_json_object)
+from sensorflow.operators.keys import with_computed
 from sensorflow.sources.topics import once_per_message
 
 DECLARED_COLUMNS = ["projectGuid", "sensorId", "timestamp", "doubles",
@@ -42,8 +43,7 @@ TOTAL_EXTRACTOR_SQL = """aggregate(
 def device_table(messages: DataFrame) -> DataFrame:
     """Messages with an object body as rows of the seven declared string
     columns; ``parsed`` is false for the rest (the quarantine)."""
-    doc = parse_json_object(F.col("value"))
-    return messages.withColumn("__doc", doc).select(
+    return with_computed(messages, __doc=parse_json_object(F.col("value"))).select(
         "topic", "msg_partition", "msg_offset", "msg_time", "value",
         F.col("__doc").isNotNull().alias("parsed"),
         *[json_text(F.col("__doc"), f"$.{c}").alias(c) for c in DECLARED_COLUMNS])
@@ -71,9 +71,9 @@ def enrichment_reason(messages: DataFrame) -> DataFrame:
               .when(kind != "STRING", F.lit("doubles_not_text"))
               .when(F.col("__inner").isNull(), F.lit("doubles_bad_text"))
               .when(~all_numbers, F.lit("doubles_not_numeric")))
-    return (messages.withColumn("__doc", parse_json_object(F.col("value")))
-            .select("*", inner.alias("__inner"), *[json_text(doc, f"$.{c}").alias(c) for c in DECLARED_COLUMNS])
-            .withColumn("reason", reason).drop("__doc", "__inner"))
+    parsed = with_computed(with_computed(messages, __doc=parse_json_object(F.col("value"))), __inner=inner)
+    checked = with_computed(parsed, reason=reason)
+    return checked.select(*messages.columns, *[json_text(doc, f"$.{c}").alias(c) for c in DECLARED_COLUMNS], "reason")
 
 
 def enrichment_rejects(messages: DataFrame) -> DataFrame:
@@ -83,10 +83,7 @@ def enrichment_rejects(messages: DataFrame) -> DataFrame:
 
 
 def accepted_records(messages: DataFrame) -> DataFrame:
-    """Device messages the enrichment accepts, each once, as declared columns.
-
-    The filter comes after the deduplication, which keeps it from being pushed
-    below the parse and repeating it."""
+    """Device messages the enrichment accepts, each once, as declared columns."""
     checked = enrichment_reason(messages).select("topic", "msg_partition", "msg_offset", "reason", *DECLARED_COLUMNS)
     return once_per_message(checked).filter(F.col("reason").isNull()).drop("topic", "reason")
 

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.operators.arrival import _Chunks
+from sensorflow.operators.classifier import device_features
 from sensorflow.operators.decode import check_messages, reading_fields
+from sensorflow.operators.devices import enrichment_reason
 from sensorflow.plans.replays import replay
 
 MESSAGE = "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, msg_key string, value string"
@@ -27,6 +29,13 @@ def test_filtered_readings_parse_each_body_once(messages):
     assert parses(reading_fields(check_messages(messages).where("reason IS NULL"))) == 1
 
 
+def test_filtered_device_records_parse_body_and_measurements_once(messages):
+    accepted = enrichment_reason(messages).where("reason IS NULL").select("msg_offset", "value")
+    assert parses(accepted) == 2
+    # the features need the body again, its measurements and its labels
+    assert parses(device_features(accepted)) == 5
+
+
 def test_texts_handed_on_stay_in_arrow():
     table = pa.table({"key": ["a", "a"], "__t": [0, 5], "__count": pa.array([None, None], pa.int64()),
                       "temperature": [1.0, 2.0], "body": ["first", "second"]})
