@@ -20,7 +20,8 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
     For a series of steps that are each ``settled``: nothing reads their
     shuffle files again, yet Spark keeps them until the driver happens to
-    collect its garbage.
+    collect its garbage.  This holds for tables that are defined inside the
+    block, not for those that are only settled there.
     """
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -141,6 +143,23 @@ def test_repeated_passages_like_brute_force(spark, odd_documents, nothing, crowd
         assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_leave_no_shuffle_files(spark):
+    """Finished steps free their disk before the last one needs it."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return set(re.findall(r"shuffle_\d+", files.getAllBlocks().mkString(" ")))
+
+    before = shuffles()
+    prose = odd_texts()[0]
+    removed = passages.remove_repeats(documents(spark, [prose, "a " + prose, "b " + prose[50:]]))
+    limit = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < limit:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert [row.n_removed > 0 for row in removed.orderBy("doc_id").collect()] == [False, True, True]
+
+
 def test_near_duplicates(spark, odd_documents, nothing):
     rng = random.Random(9)
     originals = [[f"v{rng.randrange(5000)}" for _ in range(200)] for _ in range(30)]
