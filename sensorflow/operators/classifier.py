@@ -28,13 +28,15 @@ FEATURES = MEASUREMENTS + ("log_vibration",)
 
 def device_features(records: DataFrame) -> DataFrame:
     """Add measurement columns and ``label`` (1 fault, 0 normal, else null)
-    to device records that have a ``value`` body."""
-    doc = parse_json_object(F.col("value"))
-    inner = parse_json_object(F.try_variant_get(F.col("__doc"), "$.doubles", "string"))
+    to device records that have a ``value`` body, or the parsed one that
+    :func:`sensorflow.operators.devices.enrichment_reason` keeps."""
+    if "__doc" not in records.columns:
+        records = with_computed(records, __doc=parse_json_object(F.col("value")))
+        records = with_computed(records, __inner=parse_json_object(F.try_variant_get(F.col("__doc"), "$.doubles", "string")))
     labels = parse_json_object(F.try_variant_get(F.col("__doc"), "$.labels", "string"))
     cond = F.when(json_kind(F.col("__labels"), "$.condition") == "STRING",
                   F.try_variant_get(F.col("__labels"), "$.condition", "string"))
-    out = with_computed(with_computed(records, __doc=doc), __inner=inner, __labels=labels)
+    out = with_computed(records, __labels=labels)
     for m in MEASUREMENTS:
         out = out.withColumn(m, F.when(is_json_number(F.col("__inner"), f"$.{m}"),
                                        F.try_variant_get(F.col("__inner"), f"$.{m}", "double")))

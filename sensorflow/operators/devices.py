@@ -56,9 +56,11 @@ def table_copy(messages: DataFrame) -> DataFrame:
                                         *DECLARED_COLUMNS)).drop("topic")
 
 
-def enrichment_reason(messages: DataFrame) -> DataFrame:
+def enrichment_reason(messages: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Device messages with the declared columns and ``reason`` (null when the
-    enrichment accepts), from one parse of the body and one of ``doubles``."""
+    enrichment accepts), from one parse of the body and one of ``doubles``.
+
+    ``keep_parsed`` adds both, as ``__doc`` and ``__inner``."""
     doc = F.col("__doc")
     kind = json_kind(doc, "$.doubles")
     inner = parse_json_object(F.try_variant_get(doc, "$.doubles", "string"))
@@ -73,7 +75,8 @@ def enrichment_reason(messages: DataFrame) -> DataFrame:
               .when(~all_numbers, F.lit("doubles_not_numeric")))
     parsed = with_computed(with_computed(messages, __doc=parse_json_object(F.col("value"))), __inner=inner)
     checked = with_computed(parsed, reason=reason)
-    return checked.select(*messages.columns, *[json_text(doc, f"$.{c}").alias(c) for c in DECLARED_COLUMNS], "reason")
+    return checked.select(*messages.columns, *[json_text(doc, f"$.{c}").alias(c) for c in DECLARED_COLUMNS], "reason",
+                          *["__doc", "__inner"] * keep_parsed)
 
 
 def enrichment_rejects(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from sensorflow.operators.arrival import _Chunks
 from sensorflow.operators.classifier import device_features
 from sensorflow.operators.decode import check_messages, reading_fields
 from sensorflow.operators.devices import enrichment_reason
+from sensorflow.plans.models import featured_device_records
 from sensorflow.plans.replays import replay
 
 MESSAGE = "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, msg_key string, value string"
@@ -36,6 +37,11 @@ def test_filtered_device_records_parse_body_and_measurements_once(messages):
     assert parses(device_features(accepted)) == 5
 
 
+def test_model_features_use_the_parsed_body_again(messages):
+    # the body, its measurements and its labels
+    assert parses(featured_device_records(messages)) == 3
+
+
 def test_texts_handed_on_stay_in_arrow():
     table = pa.table({"key": ["a", "a"], "__t": [0, 5], "__count": pa.array([None, None], pa.int64()),
                       "temperature": [1.0, 2.0], "body": ["first", "second"]})
