@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.llm.textcodes import TextCodes, mix, shingles, slices, spread
-from sensorflow.llm.totals import settled
+from sensorflow.llm.totals import settled, without_bloom_filters
 
 WORDS = 5
 SKETCHES = 16
@@ -287,19 +287,9 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK) -> DataFrame:
-    """``doc_id`` and ``group`` of every document, the least id of its group.
-
-    Words are runs of letters and digits in any case.  Two documents are
-    linked if the five-word shingles that they hold in the same order are at
-    least ``similarity`` of all; equal sequences of words always are.  Texts of
-    fewer than five words have one shingle.  Documents without words are
-    groups of their own.  Repeated rows keep their number; a null id has a
-    null group.  ``block`` bounds the shingles that a task compares; it does not
-    change the groups.
-    """
-    texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-             .select("doc_id", F.lower("text").alias("text")))
+def _grouped(texts: DataFrame, similarity: float, block: int) -> DataFrame:
+    """``doc_id`` and ``group`` of all texts but those with the least id of
+    their group."""
     sketched = settled(_sketched(texts).dropDuplicates(["doc_id", "content"]))
     equal = sketched.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("weight").alias("weight"),
                                              F.first("sketches").alias("sketches"))
@@ -313,5 +303,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK
             break
         links = _joining_links(blocks, texts, similarity)
         groups = connected(groups.select(F.col("group").alias("left"), F.col("doc_id").alias("right")).unionAll(links).distinct())
+    return groups
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK) -> DataFrame:
+    """``doc_id`` and ``group`` of every document, the least id of its group.
+
+    Words are runs of letters and digits in any case.  Two documents are
+    linked if the five-word shingles that they hold in the same order are at
+    least ``similarity`` of all; equal sequences of words always are.  Texts of
+    fewer than five words have one shingle.  Documents without words are
+    groups of their own.  Repeated rows keep their number; a null id has a
+    null group.  ``block`` bounds the shingles that a task compares; it does not
+    change the groups.
+    """
+    texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+             .select("doc_id", F.lower("text").alias("text")))
+    with without_bloom_filters(docs.sparkSession):
+        groups = _grouped(texts, similarity, block)
     return (docs.select("doc_id").join(groups, "doc_id", "left")
             .select("doc_id", F.coalesce("group", "doc_id").alias("group")))
